@@ -101,13 +101,27 @@ def gene_header(matrix: DataFrame, check: bool = True) -> DataFrame:
             .select(F.col("pos").cast("int").alias("pos"), "gene_id"))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than the session has task slots.
+
+    A matrix stored as one large file with one row group is read by a single
+    task; every cell of it would then be melted and joined in that task. When
+    the scan already has at least as many splits as the cluster has slots (any
+    large input), this is a no-op and adds no shuffle.
+    """
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < slots:
+        return rows.repartition(slots)
+    return rows
+
+
 def melt_values(rows: DataFrame, keep: list[str]) -> DataFrame:
     """One row per value cell: ``keep`` columns, pos and value.
 
     Blank and junk cells give no row. Positions are not yet matched to a header,
     so cells past the header end are still present here.
     """
-    exploded = rows.select(*keep, F.posexplode("vals").alias("pos", "cell"))
+    exploded = spread(rows.select(*keep, "vals")).select(*keep, F.posexplode("vals").alias("pos", "cell"))
     return (exploded.select(*keep, F.col("pos").cast("int").alias("pos"),
                             cell_value(F.col("cell")).alias("value"))
             .where(F.col("value").isNotNull()))
