@@ -335,3 +335,23 @@ def select_train_classify(spark: SparkSession, data_dir: str, k_clusters: int =
     predictions = boosting.predict(model, unl).select("sample_id", "prediction").checkpoint(eager=True)
     write_predictions(predictions, f"{out}/predictions")
     return predictions
+
+
+def train_reference_identical_model(spark: SparkSession, data_dir: str,
+                                    iterations: int = boosting.DEFAULT_ITERATIONS,
+                                    out_dir: str | None = None) -> DataFrame:
+    """Retrain on the valid LibSVM points with the original trainer's exact settings.
+
+    Spark ML boosting with depth 3, 32 bins, rate 0.1, log loss, no subsampling
+    and seed 0 builds the same trees, split for split, as the RDD-based trainer
+    the study's saved models came from. Returns the trees as a node table in the
+    saved-model layout (root 1, children 2n and 2n+1) with each tree's weight.
+    """
+    study = Study(spark, data_dir)
+    points = _valid_points(study).select("label", "features").checkpoint(eager=True)
+    model = boosting.fit(points, iterations, seed=0)
+    out = out_dir or work_dir(spark, "train_reference_identical_model")
+    model.write().overwrite().save(f"{out}/model")
+    nodes = boosting.node_table(spark, f"{out}/model", model)
+    nodes.write.mode("overwrite").parquet(f"{out}/nodes")
+    return spark.read.parquet(f"{out}/nodes")

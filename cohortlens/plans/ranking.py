@@ -8,6 +8,9 @@ folder under the session's shared folder when not given).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..functions.columns import COHORT_CODES
 from ..operators import scoring, stats
 from ..operators.joins import join_lookup
 from ..session import work_dir
@@ -87,3 +90,26 @@ def feature_list_stats(spark: SparkSession, data_dir: str, list_name: str = "top
     ranked = stats.rank_all(listed)
     return ranked.select("cluster_id", "rank", "t_score", "case_mean", "control_mean",
                          "case_std", "control_std")
+
+
+QUANTILE_ACCURACY = 10_000
+
+
+def quartiles(col: str) -> list:
+    """q25, q50, q75 of ``col`` from a mergeable quantile sketch (rank error 1/10000)."""
+    q = F.percentile_approx(col, [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
+    return [q[0].alias("q25"), q[1].alias("q50"), q[2].alias("q75")]
+
+
+def approx_cluster_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of sample scores per cluster and cohort, with exact n."""
+    scores = labelled_scores(Study(spark, data_dir))
+    return scores.groupBy("cluster_id", "cohort").agg(F.count("score").alias("n"), *quartiles("score"))
+
+
+def approx_gene_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of each gene's values over case and control rows, with exact n."""
+    study = Study(spark, data_dir)
+    rows = matrix.data_rows(study.labelled).where(F.col("diagnosis").isin(*COHORT_CODES))
+    cells = matrix.matrix_cells(rows, ["sample_id"], study.labelled_header)
+    return cells.groupBy("gene_id").agg(F.count("value").alias("n"), *quartiles("value"))

@@ -1,0 +1,79 @@
+"""Keyed, versioned Parquet tables used as idempotent streaming sinks.
+
+A table is a folder of snapshots ``v=<version>``; the newest one is current.
+Micro-batch ``n`` reads the newest snapshot below ``n`` and writes snapshot
+``n`` in full. If a batch is replayed after a failure (its offsets were logged
+but its commit was not), it recomputes the same snapshot from the same parent
+and overwrites it, so a restart never loses or doubles rows. Snapshots are
+written with Spark's own committer, so a half-written one is never visible.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _jvm_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, hpath
+
+
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    """Versions whose snapshot finished writing (has a _SUCCESS marker)."""
+    fs, root = _jvm_fs(spark, table)
+    if not fs.exists(root):
+        return []
+    versions = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            versions.append(int(name[2:]))
+    return sorted(versions)
+
+
+def latest_before(spark: SparkSession, table: str, version: int) -> DataFrame | None:
+    """The newest committed snapshot with a version below ``version``."""
+    older = [v for v in committed_versions(spark, table) if v < version]
+    if not older:
+        return None
+    return spark.read.parquet(f"{table}/v={older[-1]}")
+
+
+def read_latest(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The current snapshot, or an empty table of ``schema``."""
+    versions = committed_versions(spark, table)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{table}/v={versions[-1]}")
+
+
+def write_version(df: DataFrame, table: str, version: int) -> None:
+    df.write.mode("overwrite").parquet(f"{table}/v={version}")
+
+
+def upsert(spark: SparkSession, table: str, batch: DataFrame, keys: list[str], version: int) -> None:
+    """Replace rows of ``batch``'s keys in the table, as snapshot ``version``."""
+    parent = latest_before(spark, table, version)
+    if parent is None:
+        merged = batch
+    else:
+        merged = parent.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+    write_version(merged, table, version)
+
+
+def merge_latest(spark: SparkSession, table: str, batch: DataFrame, key: str, order: list[str],
+                 version: int) -> None:
+    """Keep, per key, the row with the largest ``order`` among table and batch.
+
+    Taking a maximum is idempotent and order-independent: an older row that
+    arrives late never replaces a newer one, and a replayed batch changes nothing.
+    """
+    parent = latest_before(spark, table, version)
+    rows = batch if parent is None else parent.unionByName(batch)
+    cols = [c for c in rows.columns if c != key]
+    best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in cols if c not in order]))
+    merged = rows.groupBy(key).agg(best.alias("best")).select(key, *[F.col("best")[c].alias(c) for c in cols])
+    write_version(merged, table, version)
