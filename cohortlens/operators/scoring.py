@@ -53,17 +53,52 @@ def conflict_samples(matrix: DataFrame) -> DataFrame:
     return sample_cohorts(matrix).where(F.col("cohort") == CONFLICT).select("sample_id")
 
 
+class SampleKeyCollision(RuntimeError):
+    """Two different sample ids share a 96-bit sample key."""
+
+
+SAMPLE_KEY = ["sk1", "sk2"]
+
+
+def sample_key() -> list[F.Column]:
+    """Numeric key of sample_id: xxhash64 and murmur3 of the id (96 bits).
+
+    Aggregating on numeric keys lets Spark use its code-generated fast hash
+    map; string keys fall back to a slower generic map. Every job that groups
+    by this key first checks, with ``sample_dictionary``, that no two ids share
+    a key, so results stay exact.
+    """
+    return [F.xxhash64("sample_id").alias("sk1"), F.hash("sample_id").alias("sk2")]
+
+
+def sample_dictionary(rows: DataFrame) -> DataFrame:
+    """(sk1, sk2, sample_id) for the samples of ``rows``, checked to be one-to-one.
+
+    Raises SampleKeyCollision when two ids share a key (one small job).
+    """
+    ids = rows.select("sample_id").distinct().select(*sample_key(), "sample_id")
+    clash = ids.groupBy(*SAMPLE_KEY).count().where(F.col("count") > 1).limit(1).count()
+    if clash:
+        raise SampleKeyCollision("two sample ids share a 96-bit sample key")
+    return ids
+
+
 def cohort_rows(matrix: DataFrame) -> DataFrame:
     """Case and control data rows of samples without conflicting codes.
 
-    Columns: sample_id, cohort, label, vals. The conflict list is anti-joined
+    Columns: sample_id, sk1, sk2, label, vals. The conflict list is anti-joined
     before any cell is melted; it is broadcast when its size allows.
     """
     rows = (data_rows(matrix)
             .where(F.col("diagnosis").isin(*COHORT_CODES))
             .select("sample_id", label_of(F.col("diagnosis")).alias("label"), "vals"))
     kept = join_lookup(rows, conflict_samples(matrix), "sample_id", "left_anti")
-    return kept.select("sample_id", cohort_name(F.col("label")).alias("cohort"), "label", "vals")
+    return kept.select("sample_id", *sample_key(), "label", "vals")
+
+
+def keyed_rows(matrix: DataFrame) -> DataFrame:
+    """All data rows with their numeric sample key: sample_id, sk1, sk2, vals."""
+    return data_rows(matrix).select("sample_id", *sample_key(), "vals")
 
 
 def score_rows(rows: DataFrame, pos_map: DataFrame, keys: list[str]) -> DataFrame:
@@ -80,22 +115,34 @@ def score_rows(rows: DataFrame, pos_map: DataFrame, keys: list[str]) -> DataFram
                  F.sum("copies").alias("n_values")))
 
 
+def cohort_scores(rows: DataFrame, pos_map: DataFrame) -> DataFrame:
+    """(sk1, sk2, label, cluster_id, score, n_values) from ``cohort_rows`` output."""
+    return score_rows(rows, pos_map, [*SAMPLE_KEY, "label"])
+
+
+def with_sample_ids(keyed: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Replace the numeric sample key by sample_id through a checked dictionary."""
+    return join_lookup(keyed, dictionary, SAMPLE_KEY).drop(*SAMPLE_KEY)
+
+
 def cluster_scores(matrix: DataFrame, header: DataFrame, membership: DataFrame) -> DataFrame:
     """(sample_id, cohort, cluster_id, score, n_values) for case and control samples.
 
     All rows of a sample add up, so a sample stored twice has twice the sum.
     """
-    pos_map = position_clusters(header, membership)
-    return (score_rows(cohort_rows(matrix), pos_map, ["sample_id", "cohort"])
-            .select("sample_id", "cohort", "cluster_id", "score", "n_values"))
+    rows = cohort_rows(matrix)
+    keyed = cohort_scores(rows, position_clusters(header, membership))
+    return (with_sample_ids(keyed, sample_dictionary(rows))
+            .select("sample_id", cohort_name(F.col("label")).alias("cohort"), "cluster_id", "score", "n_values"))
 
 
-def unlabelled_scores(matrix: DataFrame, header: DataFrame, membership: DataFrame,
-                      keys: tuple[str, ...] = ("sample_id",)) -> DataFrame:
-    """(keys..., cluster_id, score, n_values) over every data row of a matrix.
+def unlabelled_scores(matrix: DataFrame, header: DataFrame, membership: DataFrame) -> DataFrame:
+    """(sample_id, cluster_id, score, n_values) over every data row of a matrix.
 
     Matches genes through this matrix's own header; repeated submissions of a
-    sample add up when ``keys`` is just sample_id.
+    sample add up.
     """
-    pos_map = position_clusters(header, membership)
-    return score_rows(data_rows(matrix), pos_map, list(keys))
+    rows = keyed_rows(matrix)
+    keyed = score_rows(rows, position_clusters(header, membership), SAMPLE_KEY)
+    return with_sample_ids(keyed, sample_dictionary(rows)).select(
+        "sample_id", "cluster_id", "score", "n_values")

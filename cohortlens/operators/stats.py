@@ -11,24 +11,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import CASE, CONTROL, round_rank_key
+from ..functions.columns import cohort_name, round_rank_key
 
 RANKING_COLUMNS = ["rank", "cluster_id", "t_score", "case_mean", "control_mean", "case_std", "control_std"]
 REPORT_COLUMNS = ["cluster_id", "t_score", "case_mean", "control_mean", "case_std", "control_std"]
 
 
 def cohort_cluster_stats(scores: DataFrame) -> DataFrame:
-    """(cluster_id, cohort, n, total, mean, variance, std) of sample scores."""
-    return (scores.groupBy("cluster_id", "cohort")
+    """(cluster_id, cohort, n, total, mean, variance, std) of sample scores.
+
+    ``scores`` carries the cohort as ``label`` (1 case, 0 control).
+    """
+    return (scores.groupBy("cluster_id", "label")
             .agg(F.count("score").alias("n"), F.sum("score").alias("total"),
                  F.avg("score").alias("mean"), F.var_pop("score").alias("variance"),
-                 F.stddev_pop("score").alias("std")))
+                 F.stddev_pop("score").alias("std"))
+            .select("cluster_id", cohort_name(F.col("label")).alias("cohort"),
+                    "n", "total", "mean", "variance", "std"))
 
 
 def cluster_moments(scores: DataFrame) -> DataFrame:
-    """One row per scored cluster with n, mean and population variance of both cohorts."""
-    is_case = F.col("cohort") == CASE
-    is_control = F.col("cohort") == CONTROL
+    """One row per scored cluster with n, mean and population variance of both cohorts.
+
+    ``scores`` carries the cohort as ``label`` (1 case, 0 control).
+    """
+    is_case = F.col("label") == 1
+    is_control = F.col("label") == 0
     case_score = F.when(is_case, F.col("score"))
     control_score = F.when(is_control, F.col("score"))
     return (scores.groupBy("cluster_id")

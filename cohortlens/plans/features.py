@@ -11,6 +11,7 @@ from ..operators.joins import join_lookup
 from ..session import work_dir
 from ..sources import matrix
 from .sinks import matrix_line, write_libsvm, write_libsvm_sparse
+from .ranking import labelled_keyed_scores, unlabelled_keyed_scores
 from .study import Study
 
 
@@ -20,25 +21,30 @@ def restricted_membership(study: Study, ids: DataFrame) -> DataFrame:
 
 
 def labelled_list_scores(study: Study, ids: DataFrame) -> DataFrame:
-    """Case/control cluster scores restricted to the listed clusters."""
-    return scoring.cluster_scores(study.labelled, study.labelled_header, restricted_membership(study, ids))
+    """Keyed case/control cluster scores restricted to the listed clusters."""
+    return labelled_keyed_scores(study, restricted_membership(study, ids))
 
 
-def unlabelled_list_scores(study: Study, ids: DataFrame, keys: tuple[str, ...] = ("sample_id",)) -> DataFrame:
-    """Unlabelled cluster scores restricted to the listed clusters."""
-    return scoring.unlabelled_scores(study.unlabelled, study.unlabelled_header,
-                                     restricted_membership(study, ids), keys)
+def unlabelled_list_scores(study: Study, ids: DataFrame) -> DataFrame:
+    """Keyed unlabelled cluster scores restricted to the listed clusters."""
+    return unlabelled_keyed_scores(study, restricted_membership(study, ids))
 
 
-def training_vectors(scores: DataFrame, index: DataFrame) -> DataFrame:
-    """(sample_id, label double, features) from labelled scores and a list index."""
-    vecs = features.feature_vectors(scores, index, ["sample_id", "cohort"])
-    return vecs.select("sample_id", F.when(F.col("cohort") == CASE, 1.0).otherwise(0.0).alias("label"),
-                       "features")
+def training_vectors(scores: DataFrame, index: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """(sample_id, label double, features) from keyed labelled scores and a list index."""
+    vecs = features.feature_vectors(scores, index, [*scoring.SAMPLE_KEY, "label"])
+    return scoring.with_sample_ids(vecs, dictionary).select(
+        "sample_id", F.col("label").cast("double").alias("label"), "features")
 
 
 def labelled_vectors(study: Study, index: DataFrame) -> DataFrame:
-    return training_vectors(labelled_list_scores(study, index), index)
+    return training_vectors(labelled_list_scores(study, index), index, study.labelled_dictionary)
+
+
+def unlabelled_vectors(study: Study, index: DataFrame) -> DataFrame:
+    """(sample_id, features) of unlabelled samples over a list index."""
+    vecs = features.feature_vectors(unlabelled_list_scores(study, index), index, scoring.SAMPLE_KEY)
+    return scoring.with_sample_ids(vecs, study.unlabelled_dictionary).select("sample_id", "features")
 
 
 def build_training_set(spark: SparkSession, data_dir: str, list_name: str = "top20",
@@ -59,8 +65,7 @@ def build_training_set(spark: SparkSession, data_dir: str, list_name: str = "top
 def unlabelled_feature_vectors(spark: SparkSession, data_dir: str, list_name: str = "top20") -> DataFrame:
     """Fixed-width vectors of unlabelled samples over a stored feature list."""
     study = Study(spark, data_dir)
-    index = study.list_index(list_name)
-    return features.feature_vectors(unlabelled_list_scores(study, index), index, ["sample_id"])
+    return unlabelled_vectors(study, study.list_index(list_name))
 
 
 def build_training_set_reference_layout(spark: SparkSession, data_dir: str, list_name: str = "top20",
@@ -69,8 +74,9 @@ def build_training_set_reference_layout(spark: SparkSession, data_dir: str, list
     study = Study(spark, data_dir)
     ids = study.list_index(list_name).select("cluster_id")
     scores = labelled_list_scores(study, ids)
-    rows = features.sparse_layout(scores, ids, ["sample_id", "cohort"]).select(
-        "sample_id", F.when(F.col("cohort") == CASE, 1.0).otherwise(0.0).alias("label"), "indices", "values")
+    keyed = features.sparse_layout(scores, ids, [*scoring.SAMPLE_KEY, "label"])
+    rows = scoring.with_sample_ids(keyed, study.labelled_dictionary).select(
+        "sample_id", F.col("label").cast("double").alias("label"), "indices", "values")
     rows = rows.checkpoint(eager=True)
     write_libsvm_sparse(rows, out_dir or work_dir(spark, "build_training_set_reference_layout"))
     return rows

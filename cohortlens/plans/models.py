@@ -12,8 +12,8 @@ from ..operators.joins import join_lookup
 from ..session import work_dir
 from ..sources import libsvm, matrix
 from ..sources.feature_lists import index_from_ids
-from .features import labelled_vectors, training_vectors, unlabelled_list_scores
-from .ranking import labelled_scores
+from .features import labelled_vectors, training_vectors, unlabelled_vectors
+from .ranking import labelled_keyed_scores
 from .sinks import write_libsvm, write_predictions, write_ranking
 from .study import Study
 
@@ -102,8 +102,7 @@ def cv_accuracy_given_model(spark: SparkSession, data_dir: str, model_name: str
 
 def classify(study: Study, model_name: str) -> DataFrame:
     ens, list_name = _ensemble(study, model_name)
-    index = study.list_index(list_name)
-    vectors = features.feature_vectors(unlabelled_list_scores(study, index), index, ["sample_id"])
+    vectors = unlabelled_vectors(study, study.list_index(list_name))
     return trees.score(vectors, ens).select("sample_id", "margin", "prediction")
 
 
@@ -251,14 +250,14 @@ def cross_validate_built_features(spark: SparkSession, data_dir: str, list_name:
 
 
 def _all_scores(study: Study) -> DataFrame:
-    """All-cluster labelled scores, checkpointed for reuse by selection and vectors."""
-    return labelled_scores(study).checkpoint(eager=True)
+    """All-cluster keyed labelled scores, checkpointed for reuse by selection and vectors."""
+    return labelled_keyed_scores(study).checkpoint(eager=True)
 
 
-def _selected_vectors(scores: DataFrame, k_clusters: int) -> tuple[DataFrame, DataFrame]:
+def _selected_vectors(study: Study, scores: DataFrame, k_clusters: int) -> tuple[DataFrame, DataFrame]:
     ranking = stats.top_k_clusters(stats.cluster_t_scores(scores), k_clusters).checkpoint(eager=True)
     index = index_from_ids(ranking.select("cluster_id"))
-    return ranking, training_vectors(scores, index)
+    return ranking, training_vectors(scores, index, study.labelled_dictionary)
 
 
 def select_train_evaluate(spark: SparkSession, data_dir: str, k_clusters: int = 20, k: int = 3,
@@ -266,7 +265,7 @@ def select_train_evaluate(spark: SparkSession, data_dir: str, k_clusters: int =
     """Rank clusters, build vectors over the top k, then cross-validate boosted trees."""
     study = Study(spark, data_dir)
     scores = _all_scores(study)
-    ranking, vectors = _selected_vectors(scores, k_clusters)
+    ranking, vectors = _selected_vectors(study, scores, k_clusters)
     out = out_dir or work_dir(spark, "select_train_evaluate")
     write_ranking(ranking, f"{out}/ranking")
     vectors = vectors.checkpoint(eager=True)
@@ -283,7 +282,7 @@ def k_sweep_evaluation(spark: SparkSession, data_dir: str, ks: tuple[int, ...] =
     scores = _all_scores(study)
     parts = []
     for kc in ks:
-        ranking, vectors = _selected_vectors(scores, kc)
+        ranking, vectors = _selected_vectors(study, scores, kc)
         n_clusters = ranking.count()
         held = boosting.cross_validate(_cv_vectors(study, vectors, k), k)
         summary = boosting.summarize_folds(boosting.confusion(held, ["fold"]).checkpoint(eager=True), k)
@@ -299,7 +298,8 @@ def in_fold_selection_cv(spark: SparkSession, data_dir: str, k_clusters: int = 2
     """Cross-validation that repeats cluster selection inside each training fold."""
     study = Study(spark, data_dir)
     folds = folds_of(study, k).checkpoint(eager=True)
-    scores = _all_scores(study).join(folds, "sample_id")
+    keyed_folds = study.labelled_dictionary.join(folds, "sample_id").select(*scoring.SAMPLE_KEY, "fold")
+    scores = join_lookup(_all_scores(study), keyed_folds, scoring.SAMPLE_KEY)
     sizes = {r["fold"] for r in folds.select("fold").distinct().collect()}
     empty = [f for f in range(k) if f not in sizes]
     if empty:
@@ -309,7 +309,8 @@ def in_fold_selection_cv(spark: SparkSession, data_dir: str, k_clusters: int = 2
         outside = scores.where(F.col("fold") != f)
         ranking = stats.top_k_clusters(stats.cluster_t_scores(outside), k_clusters).checkpoint(eager=True)
         index = index_from_ids(ranking.select("cluster_id"))
-        vectors = training_vectors(scores, index).join(folds, "sample_id").checkpoint(eager=True)
+        vectors = (training_vectors(scores.drop("fold"), index, study.labelled_dictionary)
+                   .join(folds, "sample_id").checkpoint(eager=True))
         model = boosting.fit(vectors.where(F.col("fold") != f))
         held = boosting.predict(model, vectors.where(F.col("fold") == f))
         parts.append(boosting.confusion(held, ["fold"]).checkpoint(eager=True))
@@ -324,14 +325,14 @@ def select_train_classify(spark: SparkSession, data_dir: str, k_clusters: int =
     """Select top clusters, train on labelled vectors, classify the unlabelled samples."""
     study = Study(spark, data_dir)
     scores = _all_scores(study)
-    ranking, vectors = _selected_vectors(scores, k_clusters)
+    ranking, vectors = _selected_vectors(study, scores, k_clusters)
     index = index_from_ids(ranking.select("cluster_id")).checkpoint(eager=True)
     out = out_dir or work_dir(spark, "select_train_classify")
     write_ranking(ranking, f"{out}/ranking")
     model = boosting.fit(vectors.checkpoint(eager=True))
     _save_and_reload(model, f"{out}/model")
     index.write.mode("overwrite").parquet(f"{out}/feature_index")
-    unl = features.feature_vectors(unlabelled_list_scores(study, index), index, ["sample_id"])
+    unl = unlabelled_vectors(study, index)
     predictions = boosting.predict(model, unl).select("sample_id", "prediction").checkpoint(eager=True)
     write_predictions(predictions, f"{out}/predictions")
     return predictions

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import COHORT_CODES
+from ..functions.columns import COHORT_CODES, cohort_name
 from ..operators import scoring, stats
 from ..operators.joins import join_lookup
 from ..session import work_dir
@@ -19,13 +19,22 @@ from .sinks import write_ranking
 from .study import Study
 
 
+def labelled_keyed_scores(study: Study, membership: DataFrame | None = None) -> DataFrame:
+    """(sk1, sk2, label, cluster_id, score, n_values) of the case and control samples."""
+    pos_map = scoring.position_clusters(study.labelled_header,
+                                        study.membership if membership is None else membership)
+    return scoring.cohort_scores(study.cohort_rows, pos_map)
+
+
 def labelled_scores(study: Study) -> DataFrame:
-    """Cluster scores of the study's case and control samples."""
-    return scoring.cluster_scores(study.labelled, study.labelled_header, study.membership)
+    """Cluster scores of the study's case and control samples, by sample_id."""
+    keyed = labelled_keyed_scores(study)
+    return (scoring.with_sample_ids(keyed, study.labelled_dictionary)
+            .select("sample_id", cohort_name(F.col("label")).alias("cohort"), "cluster_id", "score", "n_values"))
 
 
 def t_scores(study: Study) -> DataFrame:
-    return stats.cluster_t_scores(labelled_scores(study))
+    return stats.cluster_t_scores(labelled_keyed_scores(study))
 
 
 def cluster_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,16 +42,24 @@ def cluster_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_scores(Study(spark, data_dir))
 
 
+def unlabelled_keyed_scores(study: Study, membership: DataFrame | None = None,
+                            keys: tuple[str, ...] = tuple(scoring.SAMPLE_KEY)) -> DataFrame:
+    """(sk1, sk2, cluster_id, score, n_values) of every unlabelled sample."""
+    pos_map = scoring.position_clusters(study.unlabelled_header,
+                                        study.membership if membership is None else membership)
+    return scoring.score_rows(study.unlabelled_rows, pos_map, list(keys))
+
+
 def unlabelled_cluster_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each unlabelled sample in each human cluster through its own header."""
     study = Study(spark, data_dir)
-    return (scoring.unlabelled_scores(study.unlabelled, study.unlabelled_header, study.membership)
+    return (scoring.with_sample_ids(unlabelled_keyed_scores(study), study.unlabelled_dictionary)
             .select("sample_id", "cluster_id", "score", "n_values"))
 
 
 def cohort_cluster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cluster and cohort: n, total, mean, population variance and std of scores."""
-    return stats.cohort_cluster_stats(labelled_scores(Study(spark, data_dir)))
+    return stats.cohort_cluster_stats(labelled_keyed_scores(Study(spark, data_dir)))
 
 
 def cluster_t_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +69,7 @@ def cluster_t_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def untestable_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored clusters that get no t-score: a cohort is missing or the error is zero."""
-    return stats.untestable_clusters(labelled_scores(Study(spark, data_dir)))
+    return stats.untestable_clusters(labelled_keyed_scores(Study(spark, data_dir)))
 
 
 def ranking_for(study: Study, k: int) -> DataFrame:
@@ -103,8 +120,9 @@ def quartiles(col: str) -> list:
 
 def approx_cluster_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of sample scores per cluster and cohort, with exact n."""
-    scores = labelled_scores(Study(spark, data_dir))
-    return scores.groupBy("cluster_id", "cohort").agg(F.count("score").alias("n"), *quartiles("score"))
+    scores = labelled_keyed_scores(Study(spark, data_dir))
+    return (scores.groupBy("cluster_id", "label").agg(F.count("score").alias("n"), *quartiles("score"))
+            .select("cluster_id", cohort_name(F.col("label")).alias("cohort"), "n", "q25", "q50", "q75"))
 
 
 def approx_gene_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

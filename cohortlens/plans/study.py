@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import table_path
+from ..operators import scoring
 from ..sources import catalog, feature_lists, matrix
 
 
@@ -66,6 +67,24 @@ class Study:
         """Checked (pos, gene_id) header of the unlabelled matrix."""
         return matrix.gene_header(self.unlabelled)
 
+    @cached_property
+    def cohort_rows(self) -> DataFrame:
+        """Case/control rows of non-conflicting samples with their numeric key."""
+        return scoring.cohort_rows(self.labelled)
+
+    @cached_property
+    def labelled_dictionary(self) -> DataFrame:
+        """Checked (sk1, sk2, sample_id) of the case/control samples."""
+        return scoring.sample_dictionary(self.cohort_rows)
+
+    @cached_property
+    def unlabelled_rows(self) -> DataFrame:
+        return scoring.keyed_rows(self.unlabelled)
+
+    @cached_property
+    def unlabelled_dictionary(self) -> DataFrame:
+        return scoring.sample_dictionary(self.unlabelled_rows)
+
     @cached_property
     def membership(self) -> DataFrame:
         return catalog.cluster_membership(self.gene_clusters)

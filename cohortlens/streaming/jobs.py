@@ -181,10 +181,9 @@ def _sample_cluster_table(study: Study, table: str, checkpoint: str, folder: str
 
 
 def scores_from_table(state: DataFrame) -> DataFrame:
-    """(sample_id, cohort, cluster_id, score) of samples without conflicting codes."""
+    """(sample_id, label, cluster_id, score) of samples without conflicting codes."""
     bounds = state.where(F.col("cluster_id").isNull()).select("sample_id", "lo", "hi")
-    clean = bounds.where(F.col("lo") == F.col("hi")).select(
-        "sample_id", F.when(F.col("lo") == 1, F.lit("case")).otherwise(F.lit("control")).alias("cohort"))
+    clean = bounds.where(F.col("lo") == F.col("hi")).select("sample_id", F.col("lo").alias("label"))
     return state.where(F.col("cluster_id").isNotNull()).select("sample_id", "cluster_id", "score") \
         .join(clean, "sample_id")
 
