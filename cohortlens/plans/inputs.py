@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import COHORT_CODES, cohort_of, is_value
+from ..functions.columns import CASE, COHORT_CODES, CONTROL, cohort_of, is_value
 from ..operators import quality, scoring
 from ..operators.joins import join_lookup
 from ..session import work_dir
@@ -155,7 +155,11 @@ def missingness_by_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missingness_by_gene(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per header position and cohort: cells present and the share that is missing."""
+    """Per header position and cohort: cells present and the share that is missing.
+
+    Every (position, cohort) pair of the header appears, with cells 0 and a
+    NULL share where no row of that cohort reaches the position.
+    """
     study = Study(spark, data_dir)
     rows = (matrix.data_rows(study.labelled).where(F.col("diagnosis").isin(*COHORT_CODES))
             .select(cohort_of(F.col("diagnosis")).alias("cohort"), "vals"))
@@ -164,8 +168,11 @@ def missingness_by_gene(spark: SparkSession, data_dir: str) -> DataFrame:
              .groupBy(F.col("pos").cast("int").alias("pos"), "cohort")
              .agg(F.count(F.lit(1)).alias("cells"),
                   F.count_if(~is_value(F.coalesce(F.col("cell"), F.lit("")))).alias("missing")))
-    return (join_lookup(cells, study.labelled_header, "pos")
-            .select("pos", "gene_id", "cohort", "cells", "missing",
+    grid = study.labelled_header.select("pos", "gene_id", F.explode(F.array(F.lit(CASE), F.lit(CONTROL)))
+                                        .alias("cohort"))
+    return (join_lookup(grid, cells, ["pos", "cohort"], "left")
+            .select("pos", "gene_id", "cohort",
+                    F.coalesce("cells", F.lit(0)).alias("cells"), F.coalesce("missing", F.lit(0)).alias("missing"),
                     F.when(F.col("cells") > 0, F.col("missing") / F.col("cells")).alias("missing_share")))
 
 

@@ -108,12 +108,18 @@ cells AS (
          CAST(p.pos - 1 AS INTEGER) AS pos, r.vals[p.pos] AS c
   FROM expr_labelled r, LATERAL (SELECT unnest(range(1, len(r.vals) + 1)) AS pos) p
   WHERE r.sample_id <> 'PATIENT_ID' AND r.diagnosis IN ('1', '4', '5')
+),
+per AS (
+  SELECT pos, cohort, count(*) AS cells,
+         count(*) FILTER (WHERE NOT coalesce({_IS_VALUE}, false)) AS missing
+  FROM cells GROUP BY 1, 2
+),
+grid AS (
+  SELECT h.pos, h.gene_id, c.cohort FROM labelled_header h, (VALUES ('case'), ('control')) c(cohort)
 )
-SELECT x.pos, h.gene_id, x.cohort, count(*) AS cells,
-       count(*) FILTER (WHERE NOT coalesce({_IS_VALUE}, false)) AS missing,
-       count(*) FILTER (WHERE NOT coalesce({_IS_VALUE}, false)) / count(*) AS missing_share
-FROM cells x JOIN labelled_header h ON h.pos = x.pos
-GROUP BY x.pos, h.gene_id, x.cohort"""
+SELECT g.pos, g.gene_id, g.cohort, coalesce(p.cells, 0) AS cells, coalesce(p.missing, 0) AS missing,
+       CASE WHEN p.cells > 0 THEN p.missing / p.cells END AS missing_share
+FROM grid g LEFT JOIN per p ON p.pos = g.pos AND p.cohort = g.cohort"""
 
 PANEL_DIFFERENCES_SQL = f"""WITH {LABELLED_HEADER_CTE}, {UNLABELLED_HEADER_CTE},
 lab AS (SELECT gene_id, CAST(count(*) AS INTEGER) AS n FROM labelled_header GROUP BY 1),
