@@ -30,6 +30,19 @@ CONFLICT = "conflict"
 HUMAN = "Human"
 
 
+def parse_number(cell: Column) -> Column:
+    """Double of a cell written as a decimal number, else NULL (one regex test).
+
+    Overflowing text parses to +/-infinity; ``is_finite`` rejects it.
+    """
+    return F.when(cell.rlike(DECIMAL_PATTERN), cell.try_cast("double"))
+
+
+def is_finite(num: Column) -> Column:
+    """True for a non-NULL finite double."""
+    return num.isNotNull() & (F.abs(num) < F.lit(float("inf")))
+
+
 def cell_value(cell: Column) -> Column:
     """Double value of a text cell, or NULL when the cell is not a finite number.
 

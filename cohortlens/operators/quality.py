@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import COHORT_CODES, CONFLICT, HUMAN, ID_PATTERN, cohort_of, is_value
+from ..functions.columns import (COHORT_CODES, CONFLICT, HUMAN, ID_PATTERN, cohort_of, is_finite, is_value,
+                                 parse_number)
 from ..sources.catalog import gene_list
-from ..sources.matrix import data_rows, header_rows
+from ..sources.matrix import data_rows, header_rows, spread
 
 
 def row_fingerprint(*cols: str) -> list[F.Column]:
@@ -29,18 +30,10 @@ def _within_header(length: int) -> F.Column:
     return F.slice(F.col("vals"), 1, length)
 
 
-def blank_count(length: int) -> F.Column:
-    return F.size(F.filter(_within_header(length), lambda c: c == ""))
-
-
-def missing_count(length: int) -> F.Column:
-    """Cells within the header length that are not values (blank or junk)."""
-    return F.size(F.filter(_within_header(length), lambda c: ~is_value(F.coalesce(c, F.lit("")))))
-
-
-def junk_count(length: int) -> F.Column:
-    return F.size(F.filter(_within_header(length),
-                           lambda c: c.isNull() | ((c != "") & ~is_value(F.coalesce(c, F.lit(""))))))
+def has_junk(length: int) -> F.Column:
+    """True when a cell within the header length is neither blank nor a value."""
+    return F.exists(_within_header(length),
+                    lambda c: c.isNull() | ((c != "") & ~is_value(F.coalesce(c, F.lit("")))))
 
 
 def check_table(counts: dict[str, F.Column], source: DataFrame) -> DataFrame:
@@ -50,19 +43,36 @@ def check_table(counts: dict[str, F.Column], source: DataFrame) -> DataFrame:
     return agg.selectExpr(f"stack({len(counts)}, {stack}) AS (check, count)")
 
 
-def matrix_checks(matrix: DataFrame, header_length: int) -> dict[str, F.Column]:
-    """Aggregates shared by the labelled and unlabelled validation reports."""
+def matrix_checks(header_length: int) -> dict[str, F.Column]:
+    """Row-level aggregates shared by the labelled and unlabelled validation reports."""
     is_data = ~F.col("sample_id").eqNullSafe("PATIENT_ID")
     size = F.size("vals")
     return {
         "data_rows": F.count_if(is_data),
         "short_rows": F.count_if(is_data & (size < header_length)),
         "long_rows": F.count_if(is_data & (size > header_length)),
-        "blank_cells": F.sum(F.when(is_data, blank_count(header_length))),
-        "junk_cells": F.sum(F.when(is_data, junk_count(header_length))),
     }
 
 
+def header_cells(rows: DataFrame, keep: list[str], header_length: int) -> DataFrame:
+    """(keep..., pos, cell, num) for every cell within the header length.
+
+    Rows with no cell there give one row with NULL pos, so row counts survive.
+    Each cell's text is parsed once, in this projection.
+    """
+    exploded = spread(rows.select(*keep, "vals")).select(
+        *keep, F.posexplode_outer(F.slice("vals", 1, header_length)).alias("pos", "cell"))
+    return exploded.select(*keep, "pos", "cell", parse_number(F.col("cell")).alias("num"))
+
+
+def cell_checks(matrix: DataFrame, header_length: int) -> DataFrame:
+    """(check, count) rows for 'blank_cells' and 'junk_cells' of the data rows."""
+    cells = header_cells(data_rows(matrix), [], header_length).where(F.col("pos").isNotNull())
+    blank = F.col("cell") == ""
+    junk = F.col("cell").isNull() | (~blank & ~is_finite(F.col("num")))
+    return check_table({"blank_cells": F.count_if(blank), "junk_cells": F.count_if(junk)}, cells)
+
+
 def repeated_row_count(matrix: DataFrame, cols: list[str]) -> DataFrame:
     """(check 'repeated_rows', count): data rows minus distinct data rows."""
     fp = data_rows(matrix).select(*cols, *row_fingerprint(*cols))
@@ -143,11 +153,12 @@ def fill_missing_code(matrix: DataFrame) -> DataFrame:
 
 def missingness_by_sample(matrix: DataFrame, header_length: int) -> DataFrame:
     """Per sample: rows, cells within the header length, missing cells and their share."""
-    cells = F.least(F.size("vals"), F.lit(header_length))
-    return (data_rows(matrix)
-            .groupBy("sample_id")
-            .agg(F.count(F.lit(1)).alias("rows"), F.sum(cells).cast("bigint").alias("cells"),
-                 F.sum(missing_count(header_length)).cast("bigint").alias("missing"))
+    cells = header_cells(data_rows(matrix), ["sample_id"], header_length)
+    pos = F.col("pos")
+    return (cells.groupBy("sample_id")
+            .agg(F.count_if(pos.isNull() | (pos == 0)).alias("rows"),
+                 F.count(pos).alias("cells"),
+                 F.count_if(pos.isNotNull() & ~is_finite(F.col("num"))).alias("missing"))
             .withColumn("missing_share", F.when(F.col("cells") > 0, F.col("missing") / F.col("cells"))))
 
 

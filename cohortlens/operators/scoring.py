@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import CONFLICT, COHORT_CODES, cohort_name, label_of
-from ..sources.matrix import data_rows, melt_values
+from ..functions.columns import is_finite
+from ..sources.matrix import data_rows, melt_numbers
 from .joins import join_lookup
 
 
@@ -108,11 +109,15 @@ def score_rows(rows: DataFrame, pos_map: DataFrame, keys: list[str]) -> DataFram
     where n_values counts contributing (cell, copy) pairs. Groups without any
     value give no row: missing cells are never zero-filled.
     """
-    cells = melt_values(rows, keys)
+    cells = melt_numbers(rows, keys)
     joined = join_lookup(cells, pos_map, "pos")
+    # Junk cells ride along and are skipped inside the sums, so each cell's
+    # text is parsed exactly once; a group with no value has NULL sums.
+    ok = is_finite(F.col("num"))
     return (joined.groupBy(*keys, "cluster_id")
-            .agg(F.sum(F.col("copies") * F.col("value")).alias("score"),
-                 F.sum("copies").alias("n_values")))
+            .agg(F.sum(F.when(ok, F.col("copies") * F.col("num"))).alias("score"),
+                 F.sum(F.when(ok, F.col("copies"))).alias("n_values"))
+            .where(F.col("n_values").isNotNull()))
 
 
 def cohort_scores(rows: DataFrame, pos_map: DataFrame) -> DataFrame:

@@ -129,7 +129,7 @@ def _write_cohorts(df: DataFrame, out: str, cols: list[str]) -> None:
 def export_cohorts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Case and control rows as two unlabelled text matrices, header line first."""
     study = Study(spark, data_dir)
-    matrix.check_header(study.labelled)
+    study.labelled_check
     exported = _cohort_export(study, keep_code=False)
     _write_cohorts(exported, out_dir or work_dir(spark, "export_cohorts"), ["sample_id"])
     return exported
@@ -138,7 +138,7 @@ def export_cohorts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def export_cohorts_labelled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Case and control rows as two labelled text matrices, header line first."""
     study = Study(spark, data_dir)
-    matrix.check_header(study.labelled)
+    study.labelled_check
     exported = _cohort_export(study, keep_code=True)
     _write_cohorts(exported, out_dir or work_dir(spark, "export_cohorts_labelled"), ["sample_id", "diagnosis"])
     return exported

@@ -78,9 +78,9 @@ def fill_missing_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _validate(m: DataFrame, extra: list[DataFrame], extra_counts: dict | None = None) -> DataFrame:
     check = matrix.check_header(m)
-    counts = quality.matrix_checks(m, check.length)
+    counts = quality.matrix_checks(check.length)
     counts.update(extra_counts or {})
-    parts = [quality.header_checks(m), quality.check_table(counts, m), *extra]
+    parts = [quality.header_checks(m), quality.check_table(counts, m), quality.cell_checks(m, check.length), *extra]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -114,13 +114,13 @@ def quarantine_labelled_rows(spark: SparkSession, data_dir: str, out_dir: str |
     """
     study = Study(spark, data_dir)
     m = study.labelled
-    length = matrix.check_header(m).length
+    length = study.labelled_check.length
     conflicts = quality.sample_label_bounds(m).where(F.col("lo") != F.col("hi")).select(
         "sample_id", F.lit(True).alias("conflict"))
     rows = join_lookup(matrix.data_rows(m), conflicts, "sample_id", "left")
     reason = (F.when(F.size("vals") != length, F.lit("ragged"))
               .when(F.coalesce(F.col("conflict"), F.lit(False)), F.lit("conflict"))
-              .when(quality.junk_count(length) > 0, F.lit("junk")))
+              .when(quality.has_junk(length), F.lit("junk")))
     tagged = rows.select("sample_id", "diagnosis", "vals", reason.alias("reason"))
     out = out_dir or work_dir(spark, "quarantine_labelled_rows")
     tagged.write.mode("overwrite").partitionBy("reason").parquet(out)
@@ -150,8 +150,8 @@ def approx_distinct_samples_by_code(spark: SparkSession, data_dir: str) -> DataF
 
 def missingness_by_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per labelled sample: rows, cells, missing cells and their share."""
-    m = Study(spark, data_dir).labelled
-    return quality.missingness_by_sample(m, matrix.check_header(m).length)
+    study = Study(spark, data_dir)
+    return quality.missingness_by_sample(study.labelled, study.labelled_check.length)
 
 
 def missingness_by_gene(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def rank_clusters(spark: SparkSession, data_dir: str, k: int = 20, out_dir: str
     its rank column. No testable cluster gives an empty report, not an error.
     """
     study = Study(spark, data_dir)
-    matrix.check_header(study.labelled)
+    study.labelled_check
     ranking = ranking_for(study, k).checkpoint(eager=True)
     write_ranking(ranking, out_dir or work_dir(spark, "rank_clusters"))
     return ranking

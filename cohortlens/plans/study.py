@@ -57,15 +57,27 @@ class Study:
     def gbt_nodes(self) -> DataFrame:
         return self.table("gbt_nodes")
 
+    @cached_property
+    def labelled_check(self) -> matrix.HeaderCheck:
+        """Header check of the labelled matrix; fails on a missing or inconsistent header."""
+        return matrix.check_header(self.labelled)
+
+    @cached_property
+    def unlabelled_check(self) -> matrix.HeaderCheck:
+        """Header check of the unlabelled matrix; fails on a missing or inconsistent header."""
+        return matrix.check_header(self.unlabelled)
+
     @cached_property
     def labelled_header(self) -> DataFrame:
         """Checked (pos, gene_id) header of the labelled matrix."""
-        return matrix.gene_header(self.labelled)
+        self.labelled_check
+        return matrix.gene_header(self.labelled, check=False)
 
     @cached_property
     def unlabelled_header(self) -> DataFrame:
         """Checked (pos, gene_id) header of the unlabelled matrix."""
-        return matrix.gene_header(self.unlabelled)
+        self.unlabelled_check
+        return matrix.gene_header(self.unlabelled, check=False)
 
     @cached_property
     def cohort_rows(self) -> DataFrame:

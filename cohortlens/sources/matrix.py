@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import HEADER_ID, cell_value
+from ..functions.columns import HEADER_ID, is_finite, parse_number
 from ..operators.joins import join_lookup
 
 
@@ -92,11 +92,12 @@ def check_header(matrix: DataFrame) -> HeaderCheck:
 def gene_header(matrix: DataFrame, check: bool = True) -> DataFrame:
     """(pos int, gene_id string): the header's genes by 0-based position.
 
-    Repeated gene ids keep one row per position.
+    Repeated gene ids keep one row per position. Once the header rows are
+    known to be identical, any one of them is the header.
     """
     if check:
         check_header(matrix)
-    return (header_rows(matrix).select("vals").distinct()
+    return (header_rows(matrix).select("vals").limit(1)
             .select(F.posexplode("vals").alias("pos", "gene_id"))
             .select(F.col("pos").cast("int").alias("pos"), "gene_id"))
 
@@ -115,16 +116,25 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def melt_numbers(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per non-blank cell: ``keep`` columns, pos and ``num``.
+
+    ``num`` is the cell parsed once; it is NULL or infinite for cells that are
+    not values, so consumers test it with ``is_finite``. Positions are not yet
+    matched to a header, so cells past the header end are still present.
+    """
+    exploded = spread(rows.select(*keep, "vals")).select(*keep, F.posexplode("vals").alias("pos", "cell"))
+    return (exploded.where(F.col("cell") != "")
+            .select(*keep, F.col("pos").cast("int").alias("pos"), parse_number(F.col("cell")).alias("num")))
+
+
 def melt_values(rows: DataFrame, keep: list[str]) -> DataFrame:
     """One row per value cell: ``keep`` columns, pos and value.
 
-    Blank and junk cells give no row. Positions are not yet matched to a header,
-    so cells past the header end are still present here.
+    Blank and junk cells give no row.
     """
-    exploded = spread(rows.select(*keep, "vals")).select(*keep, F.posexplode("vals").alias("pos", "cell"))
-    return (exploded.select(*keep, F.col("pos").cast("int").alias("pos"),
-                            cell_value(F.col("cell")).alias("value"))
-            .where(F.col("value").isNotNull()))
+    nums = melt_numbers(rows, keep)
+    return nums.where(is_finite(F.col("num"))).select(*keep, "pos", F.col("num").alias("value"))
 
 
 def matrix_cells(matrix: DataFrame, keep: list[str], header: DataFrame | None = None) -> DataFrame:

@@ -97,7 +97,7 @@ def stream_quarantine_unlabelled(spark: SparkSession, data_dir: str, out_dir: st
     exactly-once file sink, so a restart neither drops nor repeats rows.
     """
     study = Study(spark, data_dir)
-    length = matrix.check_header(study.unlabelled).length
+    length = study.unlabelled_check.length
     base = out_dir or work_dir(spark, "stream_quarantine_unlabelled")
     rows = matrix.data_rows(_stream_of(study, "expr_unlabelled", folder, pattern))
     junk = F.exists(F.slice("vals", 1, length),
@@ -192,7 +192,7 @@ def stream_cluster_moments(spark: SparkSession, data_dir: str, out_dir: str | No
                            folder: str | None = None, pattern: str | None = None) -> DataFrame:
     """Per-cluster, per-cohort score moments kept current as labelled rows arrive."""
     study = Study(spark, data_dir)
-    matrix.check_header(study.labelled)
+    study.labelled_check
     checkpoint, table = _locations(spark, "stream_cluster_moments", out_dir)
     _sample_cluster_table(study, table, checkpoint, folder, pattern)
     state = sinks.read_latest(spark, table, "sample_id string, cluster_id bigint, score double, lo int, hi int")
@@ -203,7 +203,7 @@ def stream_rank_clusters(spark: SparkSession, data_dir: str, k: int = 20, out_di
                          folder: str | None = None, pattern: str | None = None) -> DataFrame:
     """Top-k cluster ranking kept current as labelled rows arrive; rewritten after each batch."""
     study = Study(spark, data_dir)
-    matrix.check_header(study.labelled)
+    study.labelled_check
     base = out_dir or work_dir(spark, "stream_rank_clusters")
     checkpoint, table = f"{base}/checkpoint", f"{base}/table"
     schema = "sample_id string, cluster_id bigint, score double, lo int, hi int"
