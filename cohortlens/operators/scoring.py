@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import CONFLICT, COHORT_CODES, cohort_name, label_of
-from ..functions.columns import is_finite
-from ..sources.matrix import data_rows, melt_numbers
+from ..functions.columns import is_finite, parse_number
+from ..sources.matrix import data_rows, melt_text
 from .joins import join_lookup
 
 
@@ -109,8 +109,15 @@ def score_rows(rows: DataFrame, pos_map: DataFrame, keys: list[str]) -> DataFram
     where n_values counts contributing (cell, copy) pairs. Groups without any
     value give no row: missing cells are never zero-filled.
     """
-    cells = melt_numbers(rows, keys)
-    joined = join_lookup(cells, pos_map, "pos")
+    # One lookup row per header position with the clusters it feeds: the join
+    # drops positions no requested cluster uses before any cell is parsed, and
+    # emits one row per cell; the fan-out to clusters happens after parsing.
+    members = pos_map.groupBy("pos").agg(
+        F.collect_list(F.struct("cluster_id", "copies")).alias("members"))
+    cells = join_lookup(melt_text(rows, keys), members, "pos")
+    parsed = cells.select(*keys, parse_number(F.col("cell")).alias("num"), "members")
+    joined = parsed.select(*keys, "num", F.explode("members").alias("m")) \
+        .select(*keys, "num", F.col("m.cluster_id").alias("cluster_id"), F.col("m.copies").alias("copies"))
     # Junk cells ride along and are skipped inside the sums, so each cell's
     # text is parsed exactly once; a group with no value has NULL sums.
     ok = is_finite(F.col("num"))

@@ -116,6 +116,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def melt_text(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per non-blank cell: ``keep`` columns, pos and the raw ``cell`` text."""
+    exploded = spread(rows.select(*keep, "vals")).select(*keep, F.posexplode("vals").alias("pos", "cell"))
+    return exploded.where(F.col("cell") != "").select(*keep, F.col("pos").cast("int").alias("pos"), "cell")
+
+
 def melt_numbers(rows: DataFrame, keep: list[str]) -> DataFrame:
     """One row per non-blank cell: ``keep`` columns, pos and ``num``.
 
@@ -123,9 +129,8 @@ def melt_numbers(rows: DataFrame, keep: list[str]) -> DataFrame:
     not values, so consumers test it with ``is_finite``. Positions are not yet
     matched to a header, so cells past the header end are still present.
     """
-    exploded = spread(rows.select(*keep, "vals")).select(*keep, F.posexplode("vals").alias("pos", "cell"))
-    return (exploded.where(F.col("cell") != "")
-            .select(*keep, F.col("pos").cast("int").alias("pos"), parse_number(F.col("cell")).alias("num")))
+    cells = melt_text(rows, keep)
+    return cells.select(*keep, "pos", parse_number(F.col("cell")).alias("num"))
 
 
 def melt_values(rows: DataFrame, keep: list[str]) -> DataFrame:
