@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import CONFLICT, COHORT_CODES, cohort_name, label_of
 from ..functions.columns import is_finite, parse_number
-from ..sources.matrix import data_rows, melt_text
+from ..session import materialize
+from ..sources.matrix import data_rows, melt_text, spread
 from .joins import join_lookup
 
 
@@ -77,7 +78,7 @@ def sample_dictionary(rows: DataFrame) -> DataFrame:
 
     Raises SampleKeyCollision when two ids share a key (one small job).
     """
-    ids = rows.select("sample_id").distinct().select(*sample_key(), "sample_id")
+    ids = materialize(rows.select("sample_id").distinct().select(*sample_key(), "sample_id"))
     clash = ids.groupBy(*SAMPLE_KEY).count().where(F.col("count") > 1).limit(1).count()
     if clash:
         raise SampleKeyCollision("two sample ids share a 96-bit sample key")
@@ -90,16 +91,16 @@ def cohort_rows(matrix: DataFrame) -> DataFrame:
     Columns: sample_id, sk1, sk2, label, vals. The conflict list is anti-joined
     before any cell is melted; it is broadcast when its size allows.
     """
-    rows = (data_rows(matrix)
-            .where(F.col("diagnosis").isin(*COHORT_CODES))
-            .select("sample_id", label_of(F.col("diagnosis")).alias("label"), "vals"))
-    kept = join_lookup(rows, conflict_samples(matrix), "sample_id", "left_anti")
+    rows = (spread(data_rows(matrix)
+                   .where(F.col("diagnosis").isin(*COHORT_CODES))
+                   .select("sample_id", label_of(F.col("diagnosis")).alias("label"), "vals")))
+    kept = join_lookup(rows, materialize(conflict_samples(matrix)), "sample_id", "left_anti")
     return kept.select("sample_id", *sample_key(), "label", "vals")
 
 
 def keyed_rows(matrix: DataFrame) -> DataFrame:
     """All data rows with their numeric sample key: sample_id, sk1, sk2, vals."""
-    return data_rows(matrix).select("sample_id", *sample_key(), "vals")
+    return spread(data_rows(matrix).select("sample_id", *sample_key(), "vals"))
 
 
 def score_rows(rows: DataFrame, pos_map: DataFrame, keys: list[str]) -> DataFrame:

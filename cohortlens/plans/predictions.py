@@ -37,7 +37,7 @@ class SubmissionScorer:
     def identify(self, rows: DataFrame) -> DataFrame:
         """Add the content key of each submission row."""
         content = ["sample_id", "received_at", "fp_a", "fp_b"]
-        keyed = rows.select("sample_id", "received_at", "vals",
+        keyed = matrix.spread(rows).select("sample_id", "received_at", "vals",
                             F.xxhash64("sample_id", "received_at", "vals").alias("fp_a"),
                             F.hash("sample_id", "received_at", "vals").alias("fp_b"))
         w = Window.partitionBy(*content).orderBy("fp_a")

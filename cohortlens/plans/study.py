@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import table_path
+from ..session import materialize, table_path
 from ..operators import scoring
 from ..sources import catalog, feature_lists, matrix
 
@@ -71,13 +71,13 @@ class Study:
     def labelled_header(self) -> DataFrame:
         """Checked (pos, gene_id) header of the labelled matrix."""
         self.labelled_check
-        return matrix.gene_header(self.labelled, check=False)
+        return materialize(matrix.gene_header(self.labelled, check=False))
 
     @cached_property
     def unlabelled_header(self) -> DataFrame:
         """Checked (pos, gene_id) header of the unlabelled matrix."""
         self.unlabelled_check
-        return matrix.gene_header(self.unlabelled, check=False)
+        return materialize(matrix.gene_header(self.unlabelled, check=False))
 
     @cached_property
     def cohort_rows(self) -> DataFrame:
@@ -99,7 +99,7 @@ class Study:
 
     @cached_property
     def membership(self) -> DataFrame:
-        return catalog.cluster_membership(self.gene_clusters)
+        return materialize(catalog.cluster_membership(self.gene_clusters))
 
     @cached_property
     def feature_index(self) -> DataFrame:

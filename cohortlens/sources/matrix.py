@@ -108,8 +108,12 @@ def spread(rows: DataFrame) -> DataFrame:
     A matrix stored as one large file with one row group is read by a single
     task; every cell of it would then be melted and joined in that task. When
     the scan already has at least as many splits as the cluster has slots (any
-    large input), this is a no-op and adds no shuffle.
+    large input), this is a no-op and adds no shuffle. Call it on plans without
+    exchanges (a scan with filters and projections), where counting partitions
+    runs nothing.
     """
+    if rows.isStreaming:
+        return rows
     slots = rows.sparkSession.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() < slots:
         return rows.repartition(slots)
@@ -118,7 +122,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def melt_text(rows: DataFrame, keep: list[str]) -> DataFrame:
     """One row per non-blank cell: ``keep`` columns, pos and the raw ``cell`` text."""
-    exploded = spread(rows.select(*keep, "vals")).select(*keep, F.posexplode("vals").alias("pos", "cell"))
+    exploded = rows.select(*keep, F.posexplode("vals").alias("pos", "cell"))
     return exploded.where(F.col("cell") != "").select(*keep, F.col("pos").cast("int").alias("pos"), "cell")
 
 
@@ -149,5 +153,5 @@ def matrix_cells(matrix: DataFrame, keep: list[str], header: DataFrame | None =
     length are dropped and short rows just end early.
     """
     header = gene_header(matrix) if header is None else header
-    cells = melt_values(data_rows(matrix), keep)
+    cells = melt_values(spread(data_rows(matrix)), keep)
     return join_lookup(cells, header, "pos").select(*keep, "pos", "gene_id", "value")

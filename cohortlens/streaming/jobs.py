@@ -161,7 +161,7 @@ def _sample_cluster_table(study: Study, table: str, checkpoint: str, folder: str
         .where(F.col("diagnosis").isin(*COHORT_CODES))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("sample_id", label.alias("label"), "vals")
+        rows = matrix.spread(batch).select("sample_id", label.alias("label"), "vals")
         sums = scoring.score_rows(rows, pos_map, ["sample_id"]).select(
             "sample_id", "cluster_id", "score", F.lit(None).cast("int").alias("lo"),
             F.lit(None).cast("int").alias("hi"))
