@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from .study import Study
 
 LIBSVM_WIDTH = 20
 FOLD_SEED = 42
+# Sweep settings evaluated at once; each also fits its folds concurrently.
+SWEEP_WORKERS = 3
 
 
 # ---------------------------------------------------------------- saved models
@@ -213,9 +217,26 @@ def iteration_sweep_evaluation(spark: SparkSession, data_dir: str,
                                iterations: tuple[int, ...] = (10, 50, 100), k: int = 3) -> DataFrame:
     """Cross-validated accuracy on the LibSVM points for several iteration counts."""
     study = Study(spark, data_dir)
-    parts = [evaluate_libsvm(study, k, it).select(F.lit(it).cast("int").alias("iterations"),
-                                                   "n", "accuracy", "tp", "tn", "fp", "fn")
-             for it in iterations]
+
+    def one(it: int) -> DataFrame:
+        return evaluate_libsvm(study, k, it).select(F.lit(it).cast("int").alias("iterations"),
+                                                     "n", "accuracy", "tp", "tn", "fp", "fn")
+
+    return _union(_sweep(one, iterations))
+
+
+def _sweep(one, values) -> list[DataFrame]:
+    """Run ``one`` for every sweep value from a small thread pool.
+
+    Each call trains and evaluates its own models (eager Spark jobs); running
+    the values side by side lets their small jobs share the cluster's slots.
+    Results keep the order of ``values``.
+    """
+    with ThreadPoolExecutor(max_workers=min(len(values), SWEEP_WORKERS)) as pool:
+        return list(pool.map(one, values))
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -280,18 +301,19 @@ def k_sweep_evaluation(spark: SparkSession, data_dir: str, ks: tuple[int, ...] =
     """Cross-validated accuracy for several numbers of selected clusters."""
     study = Study(spark, data_dir)
     scores = _all_scores(study)
-    parts = []
-    for kc in ks:
+    # Shared lookups are built once here, not raced for by the sweep threads.
+    study.labelled_dictionary
+    folds = folds_of(study, k).checkpoint(eager=True)
+
+    def one(kc: int) -> DataFrame:
         ranking, vectors = _selected_vectors(study, scores, kc)
         n_clusters = ranking.count()
-        held = boosting.cross_validate(_cv_vectors(study, vectors, k), k)
+        held = boosting.cross_validate(vectors.join(folds, "sample_id"), k)
         summary = boosting.summarize_folds(boosting.confusion(held, ["fold"]).checkpoint(eager=True), k)
-        parts.append(summary.select(F.lit(kc).cast("int").alias("k"),
-                                    F.lit(n_clusters).cast("int").alias("n_clusters"), "n", "accuracy"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        return summary.select(F.lit(kc).cast("int").alias("k"),
+                              F.lit(n_clusters).cast("int").alias("n_clusters"), "n", "accuracy")
+
+    return _union(_sweep(one, ks))
 
 
 def in_fold_selection_cv(spark: SparkSession, data_dir: str, k_clusters: int = 20, k: int = 3) -> DataFrame:
