@@ -23,8 +23,13 @@ def fits_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> boo
 
 
 def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` with a lookup table, broadcasting it only when it is small."""
-    if fits_broadcast(small, max_rows):
+                max_rows: int = BROADCAST_ROW_LIMIT, measure: DataFrame | None = None) -> DataFrame:
+    """Join ``big`` with a lookup table, broadcasting it only when it is small.
+
+    ``measure`` is the table whose row count bounds the lookup's size when the
+    lookup's rows hold lists (for example the flat pairs a grouped lookup was
+    built from); by default the lookup itself is counted.
+    """
+    if fits_broadcast(small if measure is None else measure, max_rows):
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

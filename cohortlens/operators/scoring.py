@@ -115,7 +115,7 @@ def score_rows(rows: DataFrame, pos_map: DataFrame, keys: list[str]) -> DataFram
     # emits one row per cell; the fan-out to clusters happens after parsing.
     members = pos_map.groupBy("pos").agg(
         F.collect_list(F.struct("cluster_id", "copies")).alias("members"))
-    cells = join_lookup(melt_text(rows, keys), members, "pos")
+    cells = join_lookup(melt_text(rows, keys), members, "pos", measure=pos_map)
     parsed = cells.select(*keys, parse_number(F.col("cell")).alias("num"), "members")
     joined = parsed.select(*keys, "num", F.explode("members").alias("m")) \
         .select(*keys, "num", F.col("m.cluster_id").alias("cluster_id"), F.col("m.copies").alias("copies"))
