@@ -45,6 +45,9 @@ class Ensemble:
 
     def margin(self, features: Column) -> Column:
         """Weighted sum of the trees' outputs for the feature array ``features``."""
+        rootless = [t for t, nodes in self.trees.items() if 1 not in nodes]
+        if rootless:
+            raise ValueError(f"trees {sorted(rootless)} have no root node (node_id 1)")
         terms = [F.lit(self.weights.get(t, 0.0)) * _compile(nodes, 1, features)
                  for t, nodes in sorted(self.trees.items())]
         total = terms[0]
@@ -54,12 +57,22 @@ class Ensemble:
 
 
 def _compile(nodes: dict[int, Node], node_id: int, features: Column) -> Column:
+    """One tree as nested CASE WHEN, walked from ``node_id``.
+
+    A walk that reaches a split without a feature or threshold, or that takes a
+    branch whose child node is missing, stops there and takes that node's own
+    prediction.
+    """
     node = nodes[node_id]
-    if node.is_leaf:
-        return F.lit(float(node.predict))
+    here = F.lit(float(node.predict))
+    if node.is_leaf or node.feature is None or node.threshold is None:
+        return here
+
+    def branch(child: int | None) -> Column:
+        return _compile(nodes, child, features) if child in nodes else here
+
     x = F.try_element_at(features, F.lit(node.feature + 1))
-    return F.when(x <= F.lit(float(node.threshold)), _compile(nodes, node.left, features)) \
-        .otherwise(_compile(nodes, node.right, features))
+    return F.when(x <= F.lit(float(node.threshold)), branch(node.left)).otherwise(branch(node.right))
 
 
 def load_ensemble(gbt_models: DataFrame, gbt_nodes: DataFrame, model_name: str) -> Ensemble:

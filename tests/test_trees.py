@@ -11,30 +11,49 @@ from cohortlens.sources import libsvm
 
 
 def walk(nodes, x):
+    """Plain tree walk; it stops at a split it cannot follow."""
     node = nodes[1]
-    while not node["is_leaf"]:
-        node = nodes[node["left"] if x[node["f"]] <= node["thr"] else node["right"]]
+    while not node["is_leaf"] and node["f"] is not None and node["thr"] is not None:
+        child = node["left"] if x[node["f"]] <= node["thr"] else node["right"]
+        if child not in nodes:
+            break
+        node = nodes[child]
     return node["p"]
 
 
-@pytest.mark.parametrize("model_name", ["gbt_top20_10i", "gbt_top20_1i"])
-def test_margin_matches_walk(spark, sf001, model_name):
-    models = spark.read.parquet(os.path.join(sf001, "gbt_models.parquet"))
-    nodes = spark.read.parquet(os.path.join(sf001, "gbt_nodes.parquet"))
+def check_margins(spark, data_dir, model_name):
+    models = spark.read.parquet(os.path.join(data_dir, "gbt_models.parquet"))
+    nodes = spark.read.parquet(os.path.join(data_dir, "gbt_nodes.parquet"))
     ens = trees.load_ensemble(models, nodes, model_name)
-    points = libsvm.libsvm_points(spark.read.parquet(os.path.join(sf001, "training_libsvm.parquet")))
+    points = libsvm.libsvm_points(spark.read.parquet(os.path.join(data_dir, "training_libsvm.parquet")))
     scored = trees.score(points, ens).collect()
     plain = {}
     for r in nodes.where(f"model_name = '{model_name}'").collect():
         plain.setdefault(r.tree_id, {})[r.node_id] = {
             "is_leaf": r.is_leaf, "p": r.predict.predict, "f": r.split.feature if r.split else None,
             "thr": r.split.threshold if r.split else None, "left": r.left_node_id, "right": r.right_node_id}
+    assert scored
     for row in scored:
         expected = sum(ens.weights[t] * walk(plain[t], row.features) for t in plain)
         assert row.margin == pytest.approx(expected, abs=1e-12)
         assert row.prediction == (1.0 if expected > 0 else 0.0)
 
 
+@pytest.mark.parametrize("model_name", ["gbt_top20_10i", "gbt_top20_1i"])
+def test_margin_matches_walk(spark, sf001, model_name):
+    check_margins(spark, sf001, model_name)
+
+
+@pytest.mark.parametrize("model_name", ["gbt_top20_10i", "gbt_curated_6i"])
+def test_walk_stops_at_splits_with_a_missing_child(spark, odd_dir, model_name):
+    # These models hold internal nodes whose left or right child id is NULL.
+    nodes = spark.read.parquet(os.path.join(odd_dir, "gbt_nodes.parquet"))
+    broken = nodes.where(f"model_name = '{model_name}' AND NOT is_leaf "
+                         "AND (left_node_id IS NULL OR right_node_id IS NULL)").count()
+    assert broken > 0
+    check_margins(spark, odd_dir, model_name)
+
+
 def test_model_trees_depth(spark, sf001):
     from cohortlens.plans import models
     rows = models.model_trees(spark, sf001).collect()
