@@ -2,14 +2,15 @@
 
 Every unlabelled data row with a receipt time is one submission, scored on its
 own (its vector comes from that row only). Submissions are identified by
-content: sample id, receipt time, a 96-bit fingerprint of the cells and an
-occurrence number among identical rows, so merging the same input twice
-changes nothing.
+content: sample id, receipt time and a 96-bit fingerprint of the cells.
+Identical rows are one content key with a copy count; each distinct content is
+scored once, and merging keeps the largest copy count seen for a key, so
+merging the same input twice changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import features, scoring, trees
@@ -19,8 +20,9 @@ from ..sources import matrix
 from ..streaming import sinks
 from .study import Study
 
-SUBMISSION_KEY = ["sample_id", "received_at", "fp_a", "fp_b", "occurrence"]
-HISTORY_SCHEMA = ("sample_id string, received_at timestamp, fp_a bigint, fp_b int, occurrence int, "
+CONTENT_KEY = ["sample_id", "received_at", "fp_a", "fp_b"]
+SUBMISSION_KEY = [*CONTENT_KEY, "row_copies"]
+HISTORY_SCHEMA = ("sample_id string, received_at timestamp, fp_a bigint, fp_b int, row_copies bigint, "
                   "margin double, prediction double")
 
 
@@ -35,13 +37,7 @@ class SubmissionScorer:
         self.pos_map = scoring.position_clusters(study.unlabelled_header, membership)
 
     def identify(self, rows: DataFrame) -> DataFrame:
-        """Add the content key of each submission row."""
-        content = ["sample_id", "received_at", "fp_a", "fp_b"]
-        keyed = matrix.spread(rows).select("sample_id", "received_at", "vals",
-                            F.xxhash64("sample_id", "received_at", "vals").alias("fp_a"),
-                            F.hash("sample_id", "received_at", "vals").alias("fp_b"))
-        w = Window.partitionBy(*content).orderBy("fp_a")
-        return keyed.withColumn("occurrence", F.row_number().over(w).cast("int"))
+        return submission_contents(rows)
 
     def score(self, keyed_rows: DataFrame) -> DataFrame:
         """(submission key..., margin, prediction) for rows with a score in a listed cluster."""
@@ -50,6 +46,33 @@ class SubmissionScorer:
         return trees.score(vectors, self.ensemble).select(*SUBMISSION_KEY, "margin", "prediction")
 
 
+def submission_contents(rows: DataFrame) -> DataFrame:
+    """One row per distinct submission content: content key, row_copies and vals.
+
+    The grouping combines copies inside each task before the shuffle, so a
+    submission stored many times moves as one row per task.
+    """
+    keyed = matrix.spread(rows).select(
+        "sample_id", "received_at", "vals",
+        F.xxhash64("sample_id", "received_at", "vals").alias("fp_a"),
+        F.hash("sample_id", "received_at", "vals").alias("fp_b"))
+    return keyed.groupBy(*CONTENT_KEY).agg(F.count(F.lit(1)).alias("row_copies"),
+                                           F.any_value("vals").alias("vals"))
+
+
+def merge_history(spark: SparkSession, table: str, scored: DataFrame, version: int) -> None:
+    """Write snapshot ``version``: the previous history and ``scored``, one row per content key.
+
+    A key seen again keeps its largest copy count; its margin and prediction
+    are the same in every run, since they depend only on the content.
+    """
+    parent = sinks.latest_before(spark, table, version)
+    rows = scored if parent is None else parent.unionByName(scored)
+    merged = rows.groupBy(*CONTENT_KEY).agg(F.max("row_copies").alias("row_copies"), F.max("margin").alias("margin"),
+                                            F.max("prediction").alias("prediction"))
+    sinks.write_version(merged, table, version)
+
+
 def submissions(unlabelled: DataFrame) -> DataFrame:
     """Data rows with a receipt time."""
     return matrix.data_rows(unlabelled).where(F.col("received_at").isNotNull())
@@ -59,7 +82,7 @@ def current_predictions(history: DataFrame) -> DataFrame:
     """Latest submission per sample (ties: larger margin), with history counts."""
     latest = F.max(F.struct("received_at", "margin", "prediction"))
     return (history.groupBy("sample_id")
-            .agg(latest.alias("latest"), F.count(F.lit(1)).alias("submissions"),
+            .agg(latest.alias("latest"), F.sum("row_copies").alias("submissions"),
                  (F.min("prediction") != F.max("prediction")).alias("changed"))
             .select("sample_id", F.col("latest.received_at").alias("received_at"),
                     F.col("latest.prediction").alias("prediction"), "submissions", "changed"))
@@ -79,6 +102,6 @@ def merge_predictions(spark: SparkSession, data_dir: str, model_name: str = "gbt
     table = target or work_dir(spark, "merge_predictions")
     versions = sinks.committed_versions(spark, table)
     version = (versions[-1] + 1) if versions else 0
-    sinks.upsert(spark, table, scored, SUBMISSION_KEY, version)
+    merge_history(spark, table, scored, version)
     history = sinks.read_latest(spark, table, HISTORY_SCHEMA)
     return current_predictions(history)

@@ -54,16 +54,6 @@ def write_version(df: DataFrame, table: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/v={version}")
 
 
-def upsert(spark: SparkSession, table: str, batch: DataFrame, keys: list[str], version: int) -> None:
-    """Replace rows of ``batch``'s keys in the table, as snapshot ``version``."""
-    parent = latest_before(spark, table, version)
-    if parent is None:
-        merged = batch
-    else:
-        merged = parent.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-    write_version(merged, table, version)
-
-
 def merge_latest(spark: SparkSession, table: str, batch: DataFrame, key: str, order: list[str],
                  version: int) -> None:
     """Keep, per key, the row with the largest ``order`` among table and batch.

@@ -102,3 +102,14 @@ def test_merge_is_idempotent(spark, sf001, scratch):
     second = sorted(predictions.merge_predictions(spark, sf001, target=target).collect())
     assert first == second
     assert all(r.submissions >= 1 for r in first)
+
+
+def test_submission_contents_count_exact_copies(spark):
+    # Made-up submissions: one stored 50 times, a re-run with other values, a one-off.
+    t = "2025-03-01 10:00:00"
+    rows = ([("N1", t, ["1.0", "2.0"])] * 50
+            + [("N1", t, ["1.0", "2.5"]), ("N2", "2025-03-02 09:00:00", ["", "NA"])])
+    df = spark.createDataFrame(rows, "sample_id string, received_at string, vals array<string>") \
+        .select("sample_id", F.to_timestamp("received_at").alias("received_at"), "vals").repartition(4)
+    got = sorted((r.sample_id, r.vals, r.row_copies) for r in predictions.submission_contents(df).collect())
+    assert got == [("N1", ["1.0", "2.0"], 50), ("N1", ["1.0", "2.5"], 1), ("N2", ["", "NA"], 1)]
