@@ -53,6 +53,8 @@ class WordIds(dict):
 
     def fits(self, pair: int) -> bool:
         """Whether the second piece of ``pair`` may follow the first; the answer is kept."""
+        if len(self.fitting) >= self.pieces.remembered:
+            self.fitting.clear()
         left, right = divmod(pair, 1 << 20)
         self.fitting[pair] = self.pieces.fits(self.text_of.get(left, ""), self.text_of[right])
         return self.fitting[pair]

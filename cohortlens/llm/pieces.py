@@ -38,6 +38,8 @@ class Pieces:
             raise ValueError("pieces of this model cross word starts")
         if self.processor.normalize("ﬁ  Å ") != f"{SPACE}ﬁ{SPACE * 2}Å{SPACE}":
             raise ValueError("this model rewrites texts before it splits them")
+        # Answers are kept up to this many, then asked anew.
+        self.remembered = 500_000
         self._fits: dict[tuple[str, str], bool] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -60,7 +62,7 @@ class Pieces:
             left = ""
         known = self._fits.get((left, right))
         if known is None:
-            if len(self._fits) > 2_000_000:
+            if len(self._fits) >= self.remembered:
                 self._fits.clear()
             known = self._fits[left, right] = self.merge(left + right) == [left, right][not left:]
         return known
