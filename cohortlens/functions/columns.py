@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 # A measured cell: optional sign, digits, an optional point with fraction digits
 # and an optional exponent, with no surrounding space.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A cluster or feature id: digits only.
-ID_PATTERN = r"^[0-9]+$"
+ID_PATTERN = r"^[0-9]+\z"
 
 # sample_id that marks a header row of an expression matrix.
 HEADER_ID = "PATIENT_ID"
@@ -85,6 +85,12 @@ def parse_id(text: Column) -> Column:
     return F.when(text.rlike(ID_PATTERN), text.try_cast("bigint"))
 
 
+def null_safe_cells(cells: Column) -> Column:
+    """``cells`` with NULL cells written out, since Spark's hashes pass over them."""
+    return F.when(F.exists(cells, lambda c: c.isNull()),
+                  F.transform(cells, lambda c: F.coalesce(c, F.lit("\0null")))).otherwise(cells)
+
+
 def md5_fold(key: Column, seed: int, k: int) -> Column:
     """Fold number 0..k-1 from the first 8 hex digits of md5('<seed>:' || key).
 

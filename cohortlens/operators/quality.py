@@ -14,16 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import (COHORT_CODES, CONFLICT, HUMAN, ID_PATTERN, cohort_of, is_finite, is_value,
-                                 parse_number)
+                                 null_safe_cells, parse_number)
 from ..sources.catalog import gene_list
 from ..sources.matrix import data_rows, header_rows, spread
 
 
 def row_fingerprint(*cols: str) -> list[F.Column]:
     """Columns that identify a row's cell contents without carrying them."""
+    cells = null_safe_cells(F.col("vals"))
     return [F.size(F.col("vals")).alias("fp_len"),
-            F.xxhash64(*[F.col(c) for c in cols], F.col("vals")).alias("fp_a"),
-            F.hash(*[F.col(c) for c in cols], F.col("vals")).alias("fp_b")]
+            F.xxhash64(*[F.col(c) for c in cols], cells).alias("fp_a"),
+            F.hash(*[F.col(c) for c in cols], cells).alias("fp_b")]
 
 
 def _within_header(length: int) -> F.Column:

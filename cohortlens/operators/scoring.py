@@ -66,9 +66,8 @@ def sample_key() -> list[F.Column]:
     """Numeric key of sample_id: xxhash64 and murmur3 of the id (96 bits).
 
     Aggregating on numeric keys lets Spark use its code-generated fast hash
-    map; string keys fall back to a slower generic map. Every job that groups
-    by this key first checks, with ``sample_dictionary``, that no two ids share
-    a key, so results stay exact.
+    map; string keys fall back to a slower generic map. ``cohort_rows`` and
+    ``sample_dictionary`` check that no two ids share a key, so results stay exact.
     """
     return [F.xxhash64("sample_id").alias("sk1"), F.hash("sample_id").alias("sk2")]
 
@@ -79,12 +78,16 @@ def sample_dictionary(rows: DataFrame) -> DataFrame:
     Raises SampleKeyCollision when two ids share a key (one small job).
     """
     ids = materialize(rows.select("sample_id").distinct().select(*sample_key(), "sample_id"))
-    clash = ids.groupBy(*SAMPLE_KEY).count().where(F.col("count") > 1).limit(1).count()
-    if clash:
-        raise SampleKeyCollision("two sample ids share a 96-bit sample key")
+    check_sample_keys(ids)
     return ids
 
 
+def check_sample_keys(ids: DataFrame) -> None:
+    """Raise SampleKeyCollision when two rows of ``ids``, one per sample, share a key."""
+    if ids.groupBy(*SAMPLE_KEY).count().where(F.col("count") > 1).limit(1).count():
+        raise SampleKeyCollision("two sample ids share a 96-bit sample key")
+
+
 def cohort_rows(matrix: DataFrame) -> DataFrame:
     """Case and control data rows of samples without conflicting codes.
 
@@ -94,7 +97,10 @@ def cohort_rows(matrix: DataFrame) -> DataFrame:
     rows = (spread(data_rows(matrix)
                    .where(F.col("diagnosis").isin(*COHORT_CODES))
                    .select("sample_id", label_of(F.col("diagnosis")).alias("label"), "vals")))
-    kept = join_lookup(rows, materialize(conflict_samples(matrix)), "sample_id", "left_anti")
+    cohorts = materialize(sample_cohorts(matrix).select("sample_id", "cohort", *sample_key()))
+    check_sample_keys(cohorts)
+    conflicts = cohorts.where(F.col("cohort") == CONFLICT).select("sample_id")
+    kept = join_lookup(rows, conflicts, "sample_id", "left_anti")
     return kept.select("sample_id", *sample_key(), "label", "vals")
 
 

@@ -100,7 +100,7 @@ def materialize_cells_table(spark: SparkSession, data_dir: str, out_dir: str | N
                                 ["cohort", "sample_id"], study.labelled_header)
     out = out_dir or work_dir(spark, "materialize_cells_table")
     cells.write.mode("overwrite").partitionBy("cohort").parquet(out)
-    return spark.read.parquet(out).select("cohort", "sample_id", "gene_id", "pos", "value")
+    return spark.read.schema(cells.schema).parquet(out).select("cohort", "sample_id", "gene_id", "pos", "value")
 
 
 def _cohort_export(study: Study, keep_code: bool) -> DataFrame:

@@ -124,7 +124,7 @@ def quarantine_labelled_rows(spark: SparkSession, data_dir: str, out_dir: str |
     tagged = rows.select("sample_id", "diagnosis", "vals", reason.alias("reason"))
     out = out_dir or work_dir(spark, "quarantine_labelled_rows")
     tagged.write.mode("overwrite").partitionBy("reason").parquet(out)
-    written = spark.read.parquet(out)
+    written = spark.read.schema(tagged.schema).parquet(out)
     return written.where(F.col("reason").isNotNull()).select("sample_id", "diagnosis", "reason")
 
 
@@ -170,7 +170,7 @@ def missingness_by_gene(spark: SparkSession, data_dir: str) -> DataFrame:
                   F.count_if(~is_value(F.coalesce(F.col("cell"), F.lit("")))).alias("missing")))
     grid = study.labelled_header.select("pos", "gene_id", F.explode(F.array(F.lit(CASE), F.lit(CONTROL)))
                                         .alias("cohort"))
-    return (join_lookup(grid, cells, ["pos", "cohort"], "left")
+    return (grid.join(cells, ["pos", "cohort"], "left")
             .select("pos", "gene_id", "cohort",
                     F.coalesce("cells", F.lit(0)).alias("cells"), F.coalesce("missing", F.lit(0)).alias("missing"),
                     F.when(F.col("cells") > 0, F.col("missing") / F.col("cells")).alias("missing_share")))

@@ -56,7 +56,7 @@ def quarantine_libsvm_lines(spark: SparkSession, data_dir: str, width: int = LIB
     out = out_dir or work_dir(spark, "quarantine_libsvm_lines")
     classified = libsvm.classify_lines(lines, width).select("line", "reason")
     classified.write.mode("overwrite").partitionBy("reason").parquet(out)
-    return spark.read.parquet(out).where(F.col("reason").isNotNull()).select("line", "reason")
+    return spark.read.schema(classified.schema).parquet(out).where(F.col("reason").isNotNull()).select("line", "reason")
 
 
 def predict_libsvm_given_model(spark: SparkSession, data_dir: str, model_name: str = "gbt_top20_10i") -> DataFrame:

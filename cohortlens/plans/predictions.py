@@ -3,9 +3,9 @@
 Every unlabelled data row with a receipt time is one submission, scored on its
 own (its vector comes from that row only). Submissions are identified by
 content: sample id, receipt time and a 96-bit fingerprint of the cells.
-Identical rows are one content key with a copy count; each distinct content is
-scored once, and merging keeps the largest copy count seen for a key, so
-merging the same input twice changes nothing.
+Every row is scored where it is read; only the narrow results are grouped by
+content, with a copy count, so the cells never move. Merging keeps the largest
+copy count seen for a key, so merging the same input twice changes nothing.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import null_safe_cells
 from ..operators import features, scoring, trees
 from ..operators.joins import join_lookup
 from ..session import work_dir
@@ -21,7 +22,7 @@ from ..streaming import sinks
 from .study import Study
 
 CONTENT_KEY = ["sample_id", "received_at", "fp_a", "fp_b"]
-SUBMISSION_KEY = [*CONTENT_KEY, "row_copies"]
+ROW_KEY = [*CONTENT_KEY, "row_no"]
 HISTORY_SCHEMA = ("sample_id string, received_at timestamp, fp_a bigint, fp_b int, row_copies bigint, "
                   "margin double, prediction double")
 
@@ -40,37 +41,41 @@ class SubmissionScorer:
         return submission_contents(rows)
 
     def score(self, keyed_rows: DataFrame) -> DataFrame:
-        """(submission key..., margin, prediction) for rows with a score in a listed cluster."""
-        scores = scoring.score_rows(keyed_rows, self.pos_map, SUBMISSION_KEY)
-        vectors = features.feature_vectors(scores, self.index, SUBMISSION_KEY)
-        return trees.score(vectors, self.ensemble).select(*SUBMISSION_KEY, "margin", "prediction")
+        """(content key..., row_copies, margin, prediction) for rows with a score in a listed cluster."""
+        scores = scoring.score_rows(keyed_rows, self.pos_map, ROW_KEY)
+        vectors = features.feature_vectors(scores, self.index, ROW_KEY)
+        return count_copies(trees.score(vectors, self.ensemble))
 
 
 def submission_contents(rows: DataFrame) -> DataFrame:
-    """One row per distinct submission content: content key, row_copies and vals.
-
-    The grouping combines copies inside each task before the shuffle, so a
-    submission stored many times moves as one row per task.
-    """
-    keyed = matrix.spread(rows).select(
+    """Each submission with its content key, a row number of its own and vals; no row is moved for it."""
+    cells = null_safe_cells(F.col("vals"))
+    return matrix.spread(rows).select(
         "sample_id", "received_at", "vals",
-        F.xxhash64("sample_id", "received_at", "vals").alias("fp_a"),
-        F.hash("sample_id", "received_at", "vals").alias("fp_b"))
-    return keyed.groupBy(*CONTENT_KEY).agg(F.count(F.lit(1)).alias("row_copies"),
-                                           F.any_value("vals").alias("vals"))
+        F.xxhash64("sample_id", "received_at", cells).alias("fp_a"),
+        F.hash("sample_id", "received_at", cells).alias("fp_b"),
+        F.monotonically_increasing_id().alias("row_no"))
+
+
+def count_copies(scored: DataFrame) -> DataFrame:
+    """One row per distinct content: content key, row_copies, margin and prediction."""
+    return scored.groupBy(*CONTENT_KEY).agg(F.count(F.lit(1)).alias("row_copies"), F.max("margin").alias("margin"),
+                                            F.max("prediction").alias("prediction"))
 
 
 def merge_history(spark: SparkSession, table: str, scored: DataFrame, version: int) -> None:
-    """Write snapshot ``version``: the previous history and ``scored``, one row per content key.
+    """Add ``scored`` to the history as ``version``, one row per content key.
 
     A key seen again keeps its largest copy count; its margin and prediction
     are the same in every run, since they depend only on the content.
     """
-    parent = sinks.latest_before(spark, table, version)
-    rows = scored if parent is None else parent.unionByName(scored)
-    merged = rows.groupBy(*CONTENT_KEY).agg(F.max("row_copies").alias("row_copies"), F.max("margin").alias("margin"),
-                                            F.max("prediction").alias("prediction"))
-    sinks.write_version(merged, table, version)
+    sinks.add(spark, table, scored, version, merge_contents)
+
+
+def merge_contents(rows: DataFrame) -> DataFrame:
+    """One row per content key of several histories."""
+    return rows.groupBy(*CONTENT_KEY).agg(F.max("row_copies").alias("row_copies"), F.max("margin").alias("margin"),
+                                          F.max("prediction").alias("prediction"))
 
 
 def submissions(unlabelled: DataFrame) -> DataFrame:
@@ -103,5 +108,5 @@ def merge_predictions(spark: SparkSession, data_dir: str, model_name: str = "gbt
     versions = sinks.committed_versions(spark, table)
     version = (versions[-1] + 1) if versions else 0
     merge_history(spark, table, scored, version)
-    history = sinks.read_latest(spark, table, HISTORY_SCHEMA)
+    history = sinks.read(spark, table, HISTORY_SCHEMA, merge_contents)
     return current_predictions(history)

@@ -17,7 +17,7 @@ def _maybe_single(df: DataFrame, single_file: bool) -> DataFrame:
     return df.repartition(1) if single_file else df
 
 
-def write_ranking(ranking: DataFrame, path: str, single_file: bool = True) -> None:
+def write_ranking(ranking: DataFrame, path: str) -> None:
     """Headerless CSV report, six fields per line, in rank order.
 
     The ranking is at most k rows, so the ordered write is one small task.
@@ -26,7 +26,7 @@ def write_ranking(ranking: DataFrame, path: str, single_file: bool = True) -> No
      .write.mode("overwrite").csv(path, header=False))
 
 
-def write_libsvm(points: DataFrame, path: str, width: int | None = None) -> None:
+def write_libsvm(points: DataFrame, path: str) -> None:
     """LibSVM text, ``label idx:value ...`` with 1-based indices ascending."""
     out = points.select(F.col("label").cast("double").alias("label"),
                         array_to_vector(F.col("features")).alias("features"))

@@ -55,10 +55,6 @@ def _regex_escape(sep: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in sep)
 
 
-def is_header(matrix: DataFrame) -> F.Column:
-    return F.col("sample_id") == HEADER_ID
-
-
 def header_rows(matrix: DataFrame) -> DataFrame:
     """Rows whose sample_id is exactly PATIENT_ID."""
     return matrix.where(F.col("sample_id") == HEADER_ID)
@@ -89,6 +85,14 @@ def check_header(matrix: DataFrame) -> HeaderCheck:
     return check
 
 
+def check_arriving_header(rows: DataFrame, header: DataFrame) -> None:
+    """Fail if a header row among newly arrived ``rows`` differs from the known gene header."""
+    known = [row["gene_id"] for row in header.orderBy("pos").collect()]
+    for row in header_rows(rows).select("vals").distinct().limit(2).collect():
+        if row["vals"] != known:
+            raise HeaderError("a header row has arrived that differs from the matrix's header")
+
+
 def gene_header(matrix: DataFrame, check: bool = True) -> DataFrame:
     """(pos int, gene_id string): the header's genes by 0-based position.
 
@@ -103,19 +107,19 @@ def gene_header(matrix: DataFrame, check: bool = True) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than the session has task slots.
+    """Spread a scan that would leave most of the session's task slots idle.
 
     A matrix stored as one large file with one row group is read by a single
-    task; every cell of it would then be melted and joined in that task. When
-    the scan already has at least as many splits as the cluster has slots (any
-    large input), this is a no-op and adds no shuffle. Call it on plans without
+    task; every cell of it would then be melted and joined in that task. Rows
+    are only moved where that makes at least four times as many tasks; a scan
+    of many splits stays as it is and is not shuffled. Call it on plans without
     exchanges (a scan with filters and projections), where counting partitions
     runs nothing.
     """
     if rows.isStreaming:
         return rows
     slots = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < slots:
+    if rows.rdd.getNumPartitions() * 4 <= slots:
         return rows.repartition(slots)
     return rows
 

@@ -2,9 +2,9 @@
 
 Each job reads its matrix as a file stream (new Parquet files landing in a
 folder), keeps its progress in a checkpoint under the session's shared folder
-and writes results to a keyed, versioned table (see ``sinks``). Static inputs
-(catalog, feature lists, saved models and the matrix header) are read once
-when the query starts. ``run_*`` functions start a query; the job functions
+and writes results to a keyed table (see ``sinks``). Static inputs (catalog,
+feature lists, saved models and the matrix header) are read once when the query
+starts; a header row that arrives later and differs stops it. ``run_*`` functions start a query; the job functions
 run it until all available input is processed (``availableNow``) and return the
 result table, so a stopped job restarted on the same checkpoint resumes where
 it left off.
@@ -19,12 +19,11 @@ from ..functions.columns import COHORT_CODES, is_value
 from ..operators import scoring, stats
 from ..plans.predictions import SubmissionScorer, submissions
 from ..plans.study import Study
-from ..session import work_dir
+from ..session import table_path, work_dir
 from ..sources import matrix
 from . import sinks
 
-MOMENTS_SCHEMA = ("cluster_id bigint, cohort string, n bigint, total double, mean double, "
-                  "variance double, std double")
+SCORES_SCHEMA = "sample_id string, cluster_id bigint, score double, lo int, hi int"
 
 
 def read_stream(spark: SparkSession, folder: str, pattern: str, schema, files_per_trigger: int = 16) -> DataFrame:
@@ -38,12 +37,22 @@ def read_stream(spark: SparkSession, folder: str, pattern: str, schema, files_pe
 def _stream_of(study: Study, name: str, folder: str | None, pattern: str | None) -> DataFrame:
     schema = study.table(name).schema
     if folder is None:
+        # A table is one file, or a folder of part files.
+        path = table_path(study.data_dir, name)
+        fs, hadoop_path = sinks.file_system(study.spark, path)
+        if fs.getFileStatus(hadoop_path).isDirectory():
+            return read_stream(study.spark, path, "*.parquet", schema)
         return read_stream(study.spark, study.data_dir, f"{name}.parquet", schema)
     return read_stream(study.spark, folder, pattern or "*.parquet", schema)
 
 
-def _run(query_builder, checkpoint: str, process) -> None:
-    q = (query_builder.writeStream.foreachBatch(process)
+def _run(stream: DataFrame, header: DataFrame, checkpoint: str, process) -> None:
+    """Run ``process`` on every micro-batch whose header rows agree with ``header``."""
+    def checked(batch: DataFrame, batch_id: int) -> None:
+        matrix.check_arriving_header(batch, header)
+        process(batch, batch_id)
+
+    q = (stream.writeStream.foreachBatch(checked)
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -71,18 +80,18 @@ def stream_arrival_counts(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     study = Study(spark, data_dir)
     checkpoint, table = _locations(spark, "stream_arrival_counts", out_dir)
-    stream = submissions(_stream_of(study, "expr_unlabelled", folder, pattern))
+    stream = _stream_of(study, "expr_unlabelled", folder, pattern)
+
+    def total(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day", "sample_id").agg(F.sum("rows").alias("rows"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        counts = (batch.groupBy(utc_day(spark, F.col("received_at")).alias("day"), "sample_id")
-                  .agg(F.count(F.lit(1)).alias("rows")))
-        parent = sinks.latest_before(spark, table, batch_id)
-        merged = counts if parent is None else (
-            parent.unionByName(counts).groupBy("day", "sample_id").agg(F.sum("rows").alias("rows")))
-        sinks.write_version(merged, table, batch_id)
-
-    _run(stream, checkpoint, process)
-    per_sample = sinks.read_latest(spark, table, "day date, sample_id string, rows bigint")
+        arrived = submissions(batch).select(
+            utc_day(spark, F.col("received_at")).alias("day"), "sample_id", F.lit(1).cast("bigint").alias("rows"))
+        sinks.add(spark, table, arrived, batch_id, total)
+
+    _run(stream, study.unlabelled_header, checkpoint, process)
+    per_sample = sinks.read(spark, table, "day date, sample_id string, rows bigint", total)
     return per_sample.groupBy("day").agg(F.sum("rows").cast("bigint").alias("rows"),
                                          F.count(F.lit(1)).alias("samples"))
 
@@ -134,15 +143,15 @@ def stream_classify_arrivals(spark: SparkSession, data_dir: str, model_name: str
     study = Study(spark, data_dir)
     scorer = SubmissionScorer(study, model_name)
     checkpoint, table = _locations(spark, "stream_classify_arrivals", out_dir)
-    stream = submissions(_stream_of(study, "expr_unlabelled", folder, pattern))
+    stream = _stream_of(study, "expr_unlabelled", folder, pattern)
+    newest = sinks.newest("sample_id", ["received_at", "margin"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        scored = scorer.score(scorer.identify(batch)).select("sample_id", "received_at", "margin", "prediction")
-        sinks.merge_latest(spark, table, scored, "sample_id", ["received_at", "margin"], batch_id)
+        scored = scorer.score(scorer.identify(submissions(batch)))
+        sinks.add(spark, table, scored.select("sample_id", "received_at", "margin", "prediction"), batch_id, newest)
 
-    _run(stream, checkpoint, process)
-    return sinks.read_latest(spark, table, "sample_id string, received_at timestamp, margin double, "
-                                           "prediction double")
+    _run(stream, study.unlabelled_header, checkpoint, process)
+    return sinks.read(spark, table, "sample_id string, received_at timestamp, margin double, prediction double", newest)
 
 
 # ------------------------------------------------------------ cluster moments
@@ -157,27 +166,28 @@ def _sample_cluster_table(study: Study, table: str, checkpoint: str, folder: str
     spark = study.spark
     pos_map = scoring.position_clusters(study.labelled_header, study.membership)
     label = F.when(F.col("diagnosis").isin("4", "5"), 1).when(F.col("diagnosis") == "1", 0)
-    stream = matrix.data_rows(_stream_of(study, "expr_labelled", folder, pattern)) \
-        .where(F.col("diagnosis").isin(*COHORT_CODES))
+    stream = _stream_of(study, "expr_labelled", folder, pattern)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = matrix.spread(batch).select("sample_id", label.alias("label"), "vals")
+        cohorts = matrix.data_rows(batch).where(F.col("diagnosis").isin(*COHORT_CODES))
+        rows = matrix.spread(cohorts.select("sample_id", label.alias("label"), "vals"))
         sums = scoring.score_rows(rows, pos_map, ["sample_id"]).select(
             "sample_id", "cluster_id", "score", F.lit(None).cast("int").alias("lo"),
             F.lit(None).cast("int").alias("hi"))
         bounds = rows.groupBy("sample_id").agg(F.min("label").alias("lo"), F.max("label").alias("hi")) \
             .select("sample_id", F.lit(None).cast("bigint").alias("cluster_id"),
                     F.lit(None).cast("double").alias("score"), "lo", "hi")
-        delta = sums.unionByName(bounds)
-        parent = sinks.latest_before(spark, table, batch_id)
-        merged = delta if parent is None else parent.unionByName(delta)
-        merged = merged.groupBy("sample_id", "cluster_id").agg(
-            F.sum("score").alias("score"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-        sinks.write_version(merged, table, batch_id)
+        sinks.add(spark, table, sums.unionByName(bounds), batch_id, merge_scores)
         if after_batch is not None:
             after_batch(batch_id)
 
-    _run(stream, checkpoint, process)
+    _run(stream, study.labelled_header, checkpoint, process)
+
+
+def merge_scores(rows: DataFrame) -> DataFrame:
+    """One row per sample and cluster of several score tables."""
+    return rows.groupBy("sample_id", "cluster_id").agg(
+        F.sum("score").alias("score"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
 
 
 def scores_from_table(state: DataFrame) -> DataFrame:
@@ -195,7 +205,7 @@ def stream_cluster_moments(spark: SparkSession, data_dir: str, out_dir: str | No
     study.labelled_check
     checkpoint, table = _locations(spark, "stream_cluster_moments", out_dir)
     _sample_cluster_table(study, table, checkpoint, folder, pattern)
-    state = sinks.read_latest(spark, table, "sample_id string, cluster_id bigint, score double, lo int, hi int")
+    state = sinks.read(spark, table, SCORES_SCHEMA, merge_scores)
     return stats.cohort_cluster_stats(scores_from_table(state))
 
 
@@ -206,14 +216,13 @@ def stream_rank_clusters(spark: SparkSession, data_dir: str, k: int = 20, out_di
     study.labelled_check
     base = out_dir or work_dir(spark, "stream_rank_clusters")
     checkpoint, table = f"{base}/checkpoint", f"{base}/table"
-    schema = "sample_id string, cluster_id bigint, score double, lo int, hi int"
 
     def rewrite_ranking(batch_id: int) -> None:
-        state = spark.read.parquet(f"{table}/v={batch_id}")
+        state = sinks.read(spark, table, SCORES_SCHEMA, merge_scores)
         ranking = stats.top_k_clusters(stats.cluster_t_scores(scores_from_table(state)), k)
         ranking.write.mode("overwrite").parquet(f"{base}/ranking")
 
     _sample_cluster_table(study, table, checkpoint, folder, pattern, rewrite_ranking)
-    state = sinks.read_latest(spark, table, schema)
+    state = sinks.read(spark, table, SCORES_SCHEMA, merge_scores)
     return stats.top_k_clusters(stats.cluster_t_scores(scores_from_table(state)), k)
 

@@ -1,29 +1,37 @@
-"""Keyed, versioned Parquet tables used as idempotent streaming sinks.
-
-A table is a folder of snapshots ``v=<version>``; the newest one is current.
-Micro-batch ``n`` reads the newest snapshot below ``n`` and writes snapshot
-``n`` in full. If a batch is replayed after a failure (its offsets were logged
-but its commit was not), it recomputes the same snapshot from the same parent
-and overwrites it, so a restart never loses or doubles rows. Snapshots are
-written with Spark's own committer, so a half-written one is never visible.
+"""Keyed Parquet tables used as idempotent streaming sinks.
+
+Every micro-batch writes what it adds as segment ``v=<batch id>``. Segment n
+also takes in the segments before it that its number covers: as many as the
+lowest set bit of n + 1, as in a binary counter. So a table of n batches is read
+from about log n segments, and a row is written about log n times however long
+the stream runs; a batch never rewrites the whole table.
+
+What segments hold is merged by a function that does not depend on order or
+grouping (sums, smallest, largest, newest), both on writing and on reading. A
+batch that is replayed after a failure reads only older segments and overwrites
+its own, so a restart neither loses nor doubles rows. Segments are written with
+Spark's own committer; a half-written one is never read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Merge = Callable[[DataFrame], DataFrame]
+
 
-def _jvm_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of ``path``, and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Versions whose snapshot finished writing (has a _SUCCESS marker)."""
-    fs, root = _jvm_fs(spark, table)
+    """Versions whose segment finished writing (has a _SUCCESS marker)."""
+    fs, root = file_system(spark, table)
     if not fs.exists(root):
         return []
     versions = []
@@ -34,36 +42,46 @@ def committed_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(versions)
 
 
-def latest_before(spark: SparkSession, table: str, version: int) -> DataFrame | None:
-    """The newest committed snapshot with a version below ``version``."""
-    older = [v for v in committed_versions(spark, table) if v < version]
-    if not older:
-        return None
-    return spark.read.parquet(f"{table}/v={older[-1]}")
+def covered(version: int) -> int:
+    """How many versions, itself included, the segment of ``version`` holds."""
+    return (version + 1) & -(version + 1)
 
 
-def read_latest(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The current snapshot, or an empty table of ``schema``."""
-    versions = committed_versions(spark, table)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{table}/v={versions[-1]}")
+def segments(committed: list[int], after: int, before: int) -> list[int]:
+    """The fewest segments that hold all versions above ``after`` and below ``before``."""
+    known, found, version = set(committed), [], before - 1
+    while version > after:
+        if version in known:
+            found.append(version)
+        version -= covered(version) if version in known else 1
+    return found
+
 
+def _read(spark: SparkSession, table: str, versions: list[int], schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(*[f"{table}/v={version}" for version in versions])
 
-def write_version(df: DataFrame, table: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table}/v={version}")
 
+def add(spark: SparkSession, table: str, rows: DataFrame, version: int, merge: Merge) -> None:
+    """Write ``rows`` as segment ``version``, merged with the segments it covers."""
+    older = segments(committed_versions(spark, table), version - covered(version), version)
+    if older:
+        rows = _read(spark, table, older, rows.schema).unionByName(rows)
+    merge(rows).write.mode("overwrite").parquet(f"{table}/v={version}")
+
+
+def read(spark: SparkSession, table: str, schema: str, merge: Merge) -> DataFrame:
+    """The current table; empty with columns of ``schema`` if nothing was written."""
+    versions = committed_versions(spark, table)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return merge(_read(spark, table, segments(versions, -1, versions[-1] + 1), schema))
 
-def merge_latest(spark: SparkSession, table: str, batch: DataFrame, key: str, order: list[str],
-                 version: int) -> None:
-    """Keep, per key, the row with the largest ``order`` among table and batch.
 
-    Taking a maximum is idempotent and order-independent: an older row that
-    arrives late never replaces a newer one, and a replayed batch changes nothing.
-    """
-    parent = latest_before(spark, table, version)
-    rows = batch if parent is None else parent.unionByName(batch)
-    cols = [c for c in rows.columns if c != key]
-    best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in cols if c not in order]))
-    merged = rows.groupBy(key).agg(best.alias("best")).select(key, *[F.col("best")[c].alias(c) for c in cols])
-    write_version(merged, table, version)
+def newest(key: str, order: list[str]) -> Merge:
+    """Keep, per key, the row with the largest ``order``: an older row that arrives late never replaces a newer one."""
+    def merge(rows: DataFrame) -> DataFrame:
+        others = [c for c in rows.columns if c != key and c not in order]
+        best = F.max(F.struct(*order, *others))
+        return rows.groupBy(key).agg(best.alias("best")).select(
+            *[F.col(c) if c == key else F.col("best")[c].alias(c) for c in rows.columns])
+    return merge

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.plans import predictions, ranking
-from cohortlens.streaming import jobs
+from cohortlens.streaming import jobs, sinks
 
 
 def _split(spark, src: str, folder: str, n: int, order: str) -> list[str]:
@@ -111,5 +111,62 @@ def test_submission_contents_count_exact_copies(spark):
             + [("N1", t, ["1.0", "2.5"]), ("N2", "2025-03-02 09:00:00", ["", "NA"])])
     df = spark.createDataFrame(rows, "sample_id string, received_at string, vals array<string>") \
         .select("sample_id", F.to_timestamp("received_at").alias("received_at"), "vals").repartition(4)
-    got = sorted((r.sample_id, r.vals, r.row_copies) for r in predictions.submission_contents(df).collect())
-    assert got == [("N1", ["1.0", "2.0"], 50), ("N1", ["1.0", "2.5"], 1), ("N2", ["", "NA"], 1)]
+    keyed = predictions.submission_contents(df)
+    assert "Exchange" not in keyed.drop("vals")._jdf.queryExecution().optimizedPlan().toString()
+    scored = keyed.select("*", F.lit(0.5).alias("margin"), F.lit(1.0).alias("prediction"))
+    got = sorted((r.sample_id, r.row_copies) for r in predictions.count_copies(scored).collect())
+    assert got == [("N1", 1), ("N1", 50), ("N2", 1)]
+
+
+def test_merging_predictions_moves_no_cells(spark, sf001):
+    study = predictions.Study(spark, sf001)
+    scorer = predictions.SubmissionScorer(study, "gbt_top20_10i")
+    rows = predictions.submissions(study.unlabelled).coalesce(1)
+    plan = scorer.score(rows.select("sample_id", "received_at", "vals", F.lit(1).cast("bigint").alias("fp_a"),
+                                    F.lit(1).alias("fp_b"), F.lit(1).cast("bigint").alias("row_no")))
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    below = [line for line in text.split("\n") if "hashpartitioning" in line]
+    assert below and not any("vals" in line for line in below)
+
+
+def _as_folders(spark, source: str, target: str) -> str:
+    """A copy of the study whose two matrices are folders of part files."""
+    for name in os.listdir(source):
+        if name in ("expr_labelled.parquet", "expr_unlabelled.parquet"):
+            spark.read.parquet(f"{source}/{name}").repartition(3).write.parquet(f"{target}/{name}")
+        elif name.startswith(("gene_clusters", "feature_lists", "gbt_")):
+            os.symlink(f"{source}/{name}", f"{target}/{name}")
+    return target
+
+
+@pytest.mark.parametrize("job", [jobs.stream_arrival_counts, jobs.stream_quarantine_unlabelled, jobs.stream_classify_arrivals,
+                                 jobs.stream_cluster_moments, jobs.stream_rank_clusters])
+def test_tables_stored_as_folders_stream_whole(spark, data_root, scratch, job):
+    source = os.path.join(data_root, "sf0.001")
+    # Sums depend on the order of rows in their last digits only.
+    rows = lambda folder: sorted(([x if isinstance(x, float) else str(x) for x in r] for r in job(spark, folder).collect()),
+                                 key=lambda r: [x for x in r if isinstance(x, str)])
+    expected, got = rows(source), rows(_as_folders(spark, source, scratch))
+    assert expected and len(got) == len(expected)
+    for a, b in zip(got, expected):
+        assert a == [pytest.approx(x, rel=1e-6, abs=1e-6) if isinstance(x, float) else x for x in b]
+
+
+def test_arriving_header_of_another_order_stops_the_stream(spark, sf001, scratch):
+    source = spark.read.parquet(os.path.join(sf001, "expr_unlabelled.parquet"))
+    source.where("sample_id = 'PATIENT_ID'").withColumn("vals", F.reverse("vals")).write.parquet(f"{scratch}/landing")
+    with pytest.raises(Exception, match="differs from the matrix's header"):
+        jobs.stream_arrival_counts(spark, sf001, out_dir=f"{scratch}/job", folder=f"{scratch}/landing")
+
+
+def test_segments_stay_few_and_are_never_rewritten(spark, scratch):
+    total = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    written = {}
+    for version in range(11):
+        sinks.add(spark, f"{scratch}/t", spark.createDataFrame([(version % 3, 1)], "k int, n bigint"), version, total)
+        files = {v: sorted(os.listdir(f"{scratch}/t/v={v}")) for v in range(version + 1)}
+        assert all(files[v] == names for v, names in written.items())
+        written = files
+    sinks.add(spark, f"{scratch}/t", spark.createDataFrame([(1, 1)], "k int, n bigint"), 10, total)  # the batch again
+    assert sinks.segments(list(range(11)), -1, 11) == [10, 9, 7]
+    assert {r.k: r.n for r in sinks.read(spark, f"{scratch}/t", "k int, n bigint", total).collect()} == {0: 4, 1: 4, 2: 3}
