@@ -56,7 +56,7 @@ class WordIds(dict):
         if len(self.fitting) >= self.pieces.remembered:
             self.fitting.clear()
         left, right = divmod(pair, 1 << 20)
-        self.fitting[pair] = self.pieces.fits(self.text_of.get(left, ""), self.text_of[right])
+        self.fitting[pair] = self.pieces.survives(self.text_of.get(left, ""), self.text_of[right])
         return self.fitting[pair]
 
     def encode(self, word: str) -> list[int]:

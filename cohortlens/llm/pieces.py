@@ -3,7 +3,7 @@
 Merging starts from single characters and always joins the adjacent pair whose
 joint piece ranks best, leftmost first. A sequence of pieces is what merging
 yields exactly when each adjacent pair of it survives merging on its own, which
-``fits`` tests.
+``survives`` tests.
 """
 
 from __future__ import annotations
@@ -56,15 +56,19 @@ class Pieces:
                 ranks[at] = rank(parts[at] + parts[at + 1], never)
         return parts
 
-    def fits(self, left: str, right: str) -> bool:
+    def survives(self, left: str, right: str) -> bool:
         """Whether ``right`` may follow ``left``; an empty ``left`` is a start of text."""
         if left and (left[-1], right[0]) not in self.joined:
             left = ""
+        return self.merge(left + right) == [left, right][not left:]
+
+    def fits(self, left: str, right: str) -> bool:
+        """``survives``, with answers kept."""
         known = self._fits.get((left, right))
         if known is None:
             if len(self._fits) >= self.remembered:
                 self._fits.clear()
-            known = self._fits[left, right] = self.merge(left + right) == [left, right][not left:]
+            known = self._fits[left, right] = self.survives(left, right)
         return known
 
 
