@@ -131,3 +131,59 @@ def approx_gene_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = matrix.data_rows(study.labelled).where(F.col("diagnosis").isin(*COHORT_CODES))
     cells = matrix.matrix_cells(rows, ["sample_id"], study.labelled_header)
     return cells.groupBy("gene_id").agg(F.count("value").alias("n"), *quartiles("value"))
+
+
+def approx_gene_quantiles_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of each gene's submitted values, through that matrix's own header, with exact n."""
+    study = Study(spark, data_dir)
+    cells = matrix.matrix_cells(matrix.data_rows(study.unlabelled), ["sample_id"], study.unlabelled_header)
+    return cells.groupBy("gene_id").agg(F.count("value").alias("n"), *quartiles("value"))
+
+
+class ReportError(RuntimeError):
+    """A ranking report does not read back to the ranking it was written from."""
+
+
+def rank_clusters_report_file(spark: SparkSession, data_dir: str, k: int = 20, out_dir: str | None = None) -> DataFrame:
+    """Write the ranking report as one file and read its lines back, with their numbers.
+
+    Fails if a line's numbers differ from those that were ranked.
+    """
+    out = out_dir or work_dir(spark, "rank_clusters_report_file")
+    ranking = rank_clusters(spark, data_dir, k, out)
+    numbers = ["t_score", "case_mean", "control_mean", "case_std", "control_std"]
+    parts = F.split("value", ",", -1)
+    # The report is one file of at most k lines, so one task numbers them in their order.
+    lines = spark.read.text(out).coalesce(1).select(
+        (F.monotonically_increasing_id() + 1).cast("int").alias("line_no"), F.col("value").alias("line"),
+        F.get(parts, 0).try_cast("bigint").alias("cluster_id"),
+        *[F.get(parts, i).try_cast("double").alias(name) for i, name in enumerate(numbers, 1)]).checkpoint(eager=True)
+    read = lines.select(F.col("line_no").alias("rank"), "cluster_id", *numbers)
+    ranked = ranking.select(F.col("rank").cast("int").alias("rank"), "cluster_id", *numbers)
+    if read.exceptAll(ranked).count() or ranked.exceptAll(read).count():
+        raise ReportError(f"the report in {out} differs from the ranking")
+    return lines
+
+
+def ranked_cluster_gene_contributions(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """What each gene of a ranked cluster adds to the difference between the cohorts' mean scores.
+
+    A gene's part is its summed values, times its copies in the cluster, over
+    the samples scored in the cluster. The parts of a cluster add up to its means.
+    """
+    study = Study(spark, data_dir)
+    scored = t_scores(study).checkpoint(eager=True)
+    top = (stats.top_k_clusters(scored, k).select("rank", "cluster_id")
+           .join(scored.select("cluster_id", "n_case", "n_control", "case_mean", "control_mean"), "cluster_id"))
+    # Genes are summed once for all clusters; only these few sums meet the membership.
+    totals = (matrix.melt_values(study.cohort_rows, ["label"]).groupBy("pos", "label").agg(F.sum("value").alias("total"))
+              .join(study.labelled_header, "pos").groupBy("gene_id")
+              .agg(F.sum(F.when(F.col("label") == 1, F.col("total")).otherwise(0.0)).alias("case_total"),
+                   F.sum(F.when(F.col("label") == 0, F.col("total")).otherwise(0.0)).alias("control_total")))
+    parts = totals.join(study.membership, "gene_id").join(top, "cluster_id").select(
+        "rank", "cluster_id", "gene_id", (F.col("copies") * F.col("case_total") / F.col("n_case")).alias("case_part"),
+        (F.col("copies") * F.col("control_total") / F.col("n_control")).alias("control_part"),
+        (F.col("case_mean") - F.col("control_mean")).alias("gap"))
+    difference = F.col("case_part") - F.col("control_part")
+    return parts.select(F.col("rank").cast("int").alias("rank"), "cluster_id", "gene_id", "case_part", "control_part",
+                        difference.alias("difference"), F.when(F.col("gap") != 0, difference / F.col("gap")).alias("share"))
