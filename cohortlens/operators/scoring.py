@@ -88,20 +88,20 @@ def check_sample_keys(ids: DataFrame) -> None:
         raise SampleKeyCollision("two sample ids share a 96-bit sample key")
 
 
-def cohort_rows(matrix: DataFrame) -> DataFrame:
+def cohort_rows(matrix: DataFrame, cells: tuple[str, ...] = ("vals",)) -> DataFrame:
     """Case and control data rows of samples without conflicting codes.
 
-    Columns: sample_id, sk1, sk2, label, vals. The conflict list is anti-joined
-    before any cell is melted; it is broadcast when its size allows.
+    Columns: sample_id, sk1, sk2, label and ``cells``. The conflict list is
+    anti-joined before any cell is melted; it is broadcast when its size allows.
     """
     rows = (spread(data_rows(matrix)
                    .where(F.col("diagnosis").isin(*COHORT_CODES))
-                   .select("sample_id", label_of(F.col("diagnosis")).alias("label"), "vals")))
+                   .select("sample_id", label_of(F.col("diagnosis")).alias("label"), *cells)))
     cohorts = materialize(sample_cohorts(matrix).select("sample_id", "cohort", *sample_key()))
     check_sample_keys(cohorts)
     conflicts = cohorts.where(F.col("cohort") == CONFLICT).select("sample_id")
     kept = join_lookup(rows, conflicts, "sample_id", "left_anti")
-    return kept.select("sample_id", *sample_key(), "label", "vals")
+    return kept.select("sample_id", *sample_key(), "label", *cells)
 
 
 def keyed_rows(matrix: DataFrame) -> DataFrame:
@@ -116,12 +116,20 @@ def score_rows(rows: DataFrame, pos_map: DataFrame, keys: list[str]) -> DataFram
     where n_values counts contributing (cell, copy) pairs. Groups without any
     value give no row: missing cells are never zero-filled.
     """
-    # One lookup row per header position with the clusters it feeds: the join
-    # drops positions no requested cluster uses before any cell is parsed, and
+    return score_cells(melt_text(rows, keys), pos_map, "pos", keys)
+
+
+def score_cells(melted: DataFrame, feeds: DataFrame, on: str, keys: list[str]) -> DataFrame:
+    """``score_rows`` for cells that are melted already: keys, ``on`` and ``cell``.
+
+    ``feeds`` says which clusters each value of ``on`` feeds: on, cluster_id, copies.
+    """
+    # One lookup row per position or gene with the clusters it feeds: the join
+    # drops those no requested cluster uses before any cell is parsed, and
     # emits one row per cell; the fan-out to clusters happens after parsing.
-    members = pos_map.groupBy("pos").agg(
+    members = feeds.groupBy(on).agg(
         F.collect_list(F.struct("cluster_id", "copies")).alias("members"))
-    cells = join_lookup(melt_text(rows, keys), members, "pos", measure=pos_map)
+    cells = join_lookup(melted, members, on, measure=feeds)
     parsed = cells.select(*keys, parse_number(F.col("cell")).alias("num"), "members")
     joined = parsed.select(*keys, "num", F.explode("members").alias("m")) \
         .select(*keys, "num", F.col("m.cluster_id").alias("cluster_id"), F.col("m.copies").alias("copies"))

@@ -4,19 +4,20 @@ An ensemble is a table of nodes (tree_id, node_id, is_leaf, split, children,
 predict) plus per-tree weights stored in its metadata JSON. Scoring compiles
 each tree into nested ``CASE WHEN`` expressions over the feature array and sums
 them with their weights, so prediction runs inside whole-stage code generation
-next to the vector building, with no Python per row. Only the model (bounded
-by trees x 2^depth nodes, checked) is read on the driver, like any MLlib model.
+next to the vector building, with no Python per row. Models of more nodes than
+fit one expression are broadcast as node arrays, and each row walks them. Only
+the model is read on the driver, like any MLlib model.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest ensemble compiled into one expression.
-MAX_MODEL_NODES = 200_000
+# Nodes up to which an ensemble is compiled into one expression; a larger one is walked.
+COMPILED_NODES = 20_000
 
 
 def tree_weights(gbt_models: DataFrame) -> DataFrame:
@@ -43,11 +44,15 @@ class Ensemble:
     trees: dict[int, dict[int, Node]]
     weights: dict[int, float]
 
-    def margin(self, features: Column) -> Column:
-        """Weighted sum of the trees' outputs for the feature array ``features``."""
+    def check(self) -> None:
+        """Fail if a tree has no root."""
         rootless = [t for t, nodes in self.trees.items() if 1 not in nodes]
         if rootless:
             raise ValueError(f"trees {sorted(rootless)} have no root node (node_id 1)")
+
+    def margin(self, features: Column) -> Column:
+        """Weighted sum of the trees' outputs for the feature array ``features``."""
+        self.check()
         terms = [F.lit(self.weights.get(t, 0.0)) * _compile(nodes, 1, features)
                  for t, nodes in sorted(self.trees.items())]
         total = terms[0]
@@ -76,30 +81,75 @@ def _compile(nodes: dict[int, Node], node_id: int, features: Column) -> Column:
 
 
 def load_ensemble(gbt_models: DataFrame, gbt_nodes: DataFrame, model_name: str) -> Ensemble:
-    """Read one model's weights and nodes (a size-checked, bounded collect)."""
-    nodes = gbt_nodes.where(F.col("model_name") == model_name)
-    n = nodes.limit(MAX_MODEL_NODES + 1).count()
-    if n > MAX_MODEL_NODES:
-        raise ValueError(f"model {model_name} has more than {MAX_MODEL_NODES} nodes")
-    if n == 0:
-        raise ValueError(f"model {model_name} has no nodes")
+    """Read one model's weights and nodes from the tables of saved models."""
+    weights = {int(r["tree_id"]): float(r["weight"]) for r in
+               tree_weights(gbt_models.where(F.col("model_name") == model_name)).collect()}
+    try:
+        return ensemble(gbt_nodes.where(F.col("model_name") == model_name), weights)
+    except ValueError as error:
+        raise ValueError(f"model {model_name}: {error}") from error
+
+
+def ensemble(nodes: DataFrame, weights: dict[int, float]) -> Ensemble:
+    """One model from its node table."""
     rows = nodes.select("tree_id", "node_id", "is_leaf", F.col("predict.predict").alias("p"),
                         F.col("split.feature").alias("f"), F.col("split.threshold").alias("thr"),
                         "left_node_id", "right_node_id").distinct().collect()
+    if not rows:
+        raise ValueError("the model has no nodes")
     trees: dict[int, dict[int, Node]] = {}
     for r in rows:
         trees.setdefault(int(r["tree_id"]), {})[int(r["node_id"])] = Node(
             bool(r["is_leaf"]), r["p"], r["f"], r["thr"], r["left_node_id"], r["right_node_id"])
-    weights = {int(r["tree_id"]): float(r["weight"]) for r in
-               tree_weights(gbt_models.where(F.col("model_name") == model_name)).collect()}
     return Ensemble(trees, weights)
 
 
-def score(vectors: DataFrame, ensemble: Ensemble, features: str = "features") -> DataFrame:
+def node_arrays(spark: SparkSession, model: Ensemble) -> DataFrame:
+    """One row: ``trees``, an array of weight, depth and nodes, in which children are positions."""
+    rows = []
+    for number, nodes in sorted(model.trees.items()):
+        order, at, depth = [1], 0, {1: 0}
+        place = {1: 0}
+        while at < len(order):
+            node = nodes[order[at]]
+            if not (node.is_leaf or node.feature is None or node.threshold is None):
+                for child in (node.left, node.right):
+                    if child in nodes and child not in place:
+                        place[child], depth[child] = len(order), depth[order[at]] + 1
+                        order.append(child)
+            at += 1
+        # A leaf, or a branch without a node, leads back to the node itself.
+        rows.append((model.weights.get(number, 0.0), max(depth.values()), [
+            (float(nodes[n].predict), nodes[n].feature or 0, nodes[n].threshold or 0.0,
+             place.get(nodes[n].left, i), place.get(nodes[n].right, i)) for i, n in enumerate(order)]))
+    schema = ("trees array<struct<weight:double,depth:int,"
+              "nodes:array<struct<predict:double,feature:int,threshold:double,left:int,right:int>>>>")
+    return spark.createDataFrame([(rows,)], schema)
+
+
+def walked_margin(trees: Column, features: Column) -> Column:
+    """The same sum as ``Ensemble.margin``, over ``node_arrays``."""
+    def step(tree: Column, at: Column) -> Column:
+        node = tree["nodes"][at]
+        return F.when(F.try_element_at(features, node["feature"] + 1) <= node["threshold"], node["left"]).otherwise(node["right"])
+
+    def output(tree: Column) -> Column:
+        levels = F.sequence(F.lit(0), tree["depth"])
+        return tree["nodes"][F.aggregate(levels, F.lit(0), lambda at, _: step(tree, at))]["predict"]
+
+    return F.aggregate(trees, F.lit(0.0), lambda total, tree: total + tree["weight"] * output(tree))
+
+
+def score(vectors: DataFrame, model: Ensemble, features: str = "features") -> DataFrame:
     """Add margin and prediction (1.0 when the margin is above 0) to ``vectors``."""
-    margin = ensemble.margin(F.col(features))
-    return vectors.withColumn("margin", margin) \
-        .withColumn("prediction", F.when(F.col("margin") > 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+    model.check()
+    if sum(map(len, model.trees.values())) <= COMPILED_NODES:
+        scored = vectors.withColumn("margin", model.margin(F.col(features)))
+    else:
+        trees = node_arrays(vectors.sparkSession, model)
+        scored = (vectors.crossJoin(F.broadcast(trees.withColumnRenamed("trees", "_trees")))
+                  .withColumn("margin", walked_margin(F.col("_trees"), F.col(features))).drop("_trees"))
+    return scored.withColumn("prediction", F.when(F.col("margin") > 0, F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
 def model_feature_list(gbt_models: DataFrame, model_name: str) -> str:

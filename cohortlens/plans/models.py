@@ -12,9 +12,9 @@ from ..functions.columns import CASE, md5_fold
 from ..operators import boosting, features, scoring, stats, trees
 from ..operators.joins import join_lookup
 from ..session import work_dir
-from ..sources import libsvm, matrix
+from ..sources import libsvm, matrix, model_folders
 from ..sources.feature_lists import index_from_ids
-from .features import labelled_vectors, training_vectors, unlabelled_vectors
+from .features import labelled_list_scores, labelled_vectors, training_vectors, unlabelled_vectors
 from .ranking import labelled_keyed_scores
 from .sinks import write_libsvm, write_predictions, write_ranking
 from .study import Study
@@ -153,6 +153,34 @@ def roundtrip_classify_cohorts(spark: SparkSession, data_dir: str, model_name: s
     return results[0].unionByName(results[1])
 
 
+def compare_saved_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How well each saved model tells known cases from controls: confusion counts, accuracy and AUC.
+
+    Every model is saved as a folder under ``out_dir`` and loaded from there.
+    The labelled samples are scored once, in all clusters that any model reads.
+    """
+    study = Study(spark, data_dir)
+    out = out_dir or work_dir(spark, "compare_saved_models")
+    found = study.gbt_models.orderBy("model_name").collect()
+    loaded = {}
+    for number, row in enumerate(found):
+        model_folders.save_model(study.gbt_nodes.where(F.col("model_name") == row["model_name"]), row["metadata"],
+                                 row["feature_list"], f"{out}/{number}")
+        loaded[row["model_name"]] = model_folders.load_model(spark, f"{out}/{number}")
+    lists = {list_name for _, list_name in loaded.values()}
+    read = study.feature_index.where(F.col("list_name").isin(*lists)).select("cluster_id").distinct()
+    scores = labelled_list_scores(study, read).checkpoint(eager=True)
+    vectors = {name: training_vectors(scores, study.list_index(name), study.labelled_dictionary).checkpoint(eager=True)
+               for name in lists}
+    scored = _union([trees.score(vectors[list_name], model).select(F.lit(name).alias("model_name"), "label", "margin", "prediction")
+                     for name, (model, list_name) in loaded.items()]).checkpoint(eager=True)
+    counts = boosting.confusion(scored, ["model_name"])
+    return (study.gbt_models.select("model_name").join(counts, "model_name", "left")
+            .join(boosting.ranking_quality(scored, ["model_name"]), "model_name", "left")
+            .select("model_name", *[F.coalesce(name, F.lit(0)).alias(name) for name in ("n", "tp", "tn", "fp", "fn")],
+                    (1 - F.col("error_rate")).alias("accuracy"), "auc"))
+
+
 # ---------------------------------------------------------------- training
 
 def _valid_points(study: Study) -> DataFrame:
@@ -306,26 +334,25 @@ def k_sweep_evaluation(spark: SparkSession, data_dir: str, ks: tuple[int, ...] =
     folds = folds_of(study, k).checkpoint(eager=True)
 
     def one(kc: int) -> DataFrame:
-        ranking, vectors = _selected_vectors(study, scores, kc)
-        n_clusters = ranking.count()
-        held = boosting.cross_validate(vectors.join(folds, "sample_id"), k)
-        summary = boosting.summarize_folds(boosting.confusion(held, ["fold"]).checkpoint(eager=True), k)
-        return summary.select(F.lit(kc).cast("int").alias("k"),
-                              F.lit(n_clusters).cast("int").alias("n_clusters"), "n", "accuracy")
+        return _sweep_summary(study, scores, folds, kc, k).select(
+            F.lit(kc).cast("int").alias("k"), "n_clusters", "n", "accuracy")
 
     return _union(_sweep(one, ks))
 
 
-def in_fold_selection_cv(spark: SparkSession, data_dir: str, k_clusters: int = 20, k: int = 3) -> DataFrame:
-    """Cross-validation that repeats cluster selection inside each training fold."""
-    study = Study(spark, data_dir)
-    folds = folds_of(study, k).checkpoint(eager=True)
-    keyed_folds = study.labelled_dictionary.join(folds, "sample_id").select(*scoring.SAMPLE_KEY, "fold")
-    scores = join_lookup(_all_scores(study), keyed_folds, scoring.SAMPLE_KEY)
-    sizes = {r["fold"] for r in folds.select("fold").distinct().collect()}
-    empty = [f for f in range(k) if f not in sizes]
-    if empty:
-        raise boosting.EmptyFoldError(f"folds {empty} of {k} have no rows")
+def _sweep_summary(study: Study, scores: DataFrame, folds: DataFrame, k_clusters: int, k: int) -> DataFrame:
+    """Cross-validation over the clusters that rank highest on all samples, with their number."""
+    ranking, vectors = _selected_vectors(study, scores, k_clusters)
+    held = boosting.cross_validate(vectors.join(folds, "sample_id"), k)
+    summary = boosting.summarize_folds(boosting.confusion(held, ["fold"]).checkpoint(eager=True), k)
+    return summary.withColumn("n_clusters", F.lit(ranking.count()).cast("int"))
+
+
+def _in_fold_summary(study: Study, scores: DataFrame, folds: DataFrame, k_clusters: int, k: int) -> DataFrame:
+    """Cross-validation whose clusters are ranked anew without each held-out fold.
+
+    ``scores`` are all keyed scores with their sample's ``fold``.
+    """
     parts = []
     for f in range(k):
         outside = scores.where(F.col("fold") != f)
@@ -336,10 +363,44 @@ def in_fold_selection_cv(spark: SparkSession, data_dir: str, k_clusters: int = 2
         model = boosting.fit(vectors.where(F.col("fold") != f))
         held = boosting.predict(model, vectors.where(F.col("fold") == f))
         parts.append(boosting.confusion(held, ["fold"]).checkpoint(eager=True))
-    per_fold = parts[0]
-    for p in parts[1:]:
-        per_fold = per_fold.unionByName(p)
-    return boosting.summarize_folds(per_fold, k)
+    return boosting.summarize_folds(_union(parts), k)
+
+
+def _scores_with_folds(study: Study, scores: DataFrame, folds: DataFrame, k: int) -> DataFrame:
+    """``scores`` with their sample's fold; fails if a fold has no samples."""
+    present = {r["fold"] for r in folds.select("fold").distinct().collect()}
+    if empty := sorted(set(range(k)) - present):
+        raise boosting.EmptyFoldError(f"folds {empty} of {k} have no rows")
+    keyed = study.labelled_dictionary.join(folds, "sample_id").select(*scoring.SAMPLE_KEY, "fold")
+    return join_lookup(scores, keyed, scoring.SAMPLE_KEY)
+
+
+def in_fold_selection_cv(spark: SparkSession, data_dir: str, k_clusters: int = 20, k: int = 3) -> DataFrame:
+    """Cross-validation that repeats cluster selection inside each training fold."""
+    study = Study(spark, data_dir)
+    folds = folds_of(study, k).checkpoint(eager=True)
+    return _in_fold_summary(study, _scores_with_folds(study, _all_scores(study), folds, k), folds, k_clusters, k)
+
+
+def in_fold_selection_k_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (1, 20, 30, 100, 153, 200),
+                              k: int = 3) -> DataFrame:
+    """How much of the k sweep's accuracy comes from ranking clusters on the held-out samples too.
+
+    Per number of clusters: the accuracy with clusters ranked inside each
+    training fold, that of the plain sweep, and their difference.
+    """
+    study = Study(spark, data_dir)
+    scores = _all_scores(study)
+    folds = folds_of(study, k).checkpoint(eager=True)
+    with_folds = _scores_with_folds(study, scores, folds, k)
+
+    def one(kc: int) -> DataFrame:
+        honest = _in_fold_summary(study, with_folds, folds, kc, k).select("n", "accuracy")
+        plain = _sweep_summary(study, scores, folds, kc, k).select(F.col("accuracy").alias("sweep_accuracy"))
+        return honest.crossJoin(plain).select(F.lit(kc).cast("int").alias("k"), "n", "accuracy", "sweep_accuracy",
+                                              (F.col("sweep_accuracy") - F.col("accuracy")).alias("bias"))
+
+    return _union(_sweep(one, ks))
 
 
 def select_train_classify(spark: SparkSession, data_dir: str, k_clusters: int = 20,

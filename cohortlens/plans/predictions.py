@@ -72,9 +72,13 @@ def merge_history(spark: SparkSession, table: str, scored: DataFrame, version: i
     sinks.add(spark, table, scored, version, merge_contents)
 
 
-def merge_contents(rows: DataFrame) -> DataFrame:
-    """One row per content key of several histories."""
-    return rows.groupBy(*CONTENT_KEY).agg(F.max("row_copies").alias("row_copies"), F.max("margin").alias("margin"),
+def merge_contents(rows: DataFrame, copies=F.max) -> DataFrame:
+    """One row per content key of several histories.
+
+    ``copies`` joins the copy counts: the largest where the histories may cover
+    the same submissions, the sum where each submission is in one of them.
+    """
+    return rows.groupBy(*CONTENT_KEY).agg(copies("row_copies").alias("row_copies"), F.max("margin").alias("margin"),
                                           F.max("prediction").alias("prediction"))
 
 

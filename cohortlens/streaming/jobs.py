@@ -12,12 +12,14 @@ it left off.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import COHORT_CODES, is_value
 from ..operators import scoring, stats
-from ..plans.predictions import SubmissionScorer, submissions
+from ..plans.predictions import HISTORY_SCHEMA, SubmissionScorer, current_predictions, merge_contents, submissions
 from ..plans.study import Study
 from ..session import table_path, work_dir
 from ..sources import matrix
@@ -154,6 +156,26 @@ def stream_classify_arrivals(spark: SparkSession, data_dir: str, model_name: str
     return sinks.read(spark, table, "sample_id string, received_at timestamp, margin double, prediction double", newest)
 
 
+def stream_merge_predictions(spark: SparkSession, data_dir: str, model_name: str = "gbt_top20_10i",
+                             out_dir: str | None = None, folder: str | None = None,
+                             pattern: str | None = None) -> DataFrame:
+    """The table of current predictions per sample, kept while submissions arrive.
+
+    Each submission is scored alone and counts once however often the stream is
+    restarted; a copy that arrives later counts as one more submission.
+    """
+    study = Study(spark, data_dir)
+    scorer = SubmissionScorer(study, model_name)
+    checkpoint, table = _locations(spark, "stream_merge_predictions", out_dir)
+    merge = partial(merge_contents, copies=F.sum)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        sinks.add(spark, table, scorer.score(scorer.identify(submissions(batch))), batch_id, merge)
+
+    _run(_stream_of(study, "expr_unlabelled", folder, pattern), study.unlabelled_header, checkpoint, process)
+    return current_predictions(sinks.read(spark, table, HISTORY_SCHEMA, merge))
+
+
 # ------------------------------------------------------------ cluster moments
 
 def _sample_cluster_table(study: Study, table: str, checkpoint: str, folder: str | None,
