@@ -44,11 +44,14 @@ class WordIds(dict):
         self.words = re.compile(f"{SPACE}*[{inner}]+|{SPACE}+|[^{inner}{SPACE}]")
 
     def __missing__(self, word: str) -> list[int]:
+        if len(word) > 64:
+            return self.encode(word)
+        # A last character that no piece joins to the one before, such as a full stop, encodes on its own.
+        apart = len(word) > 1 and (word[-2], word[-1]) not in self.pieces.joined
+        ids = self[word[:-1]] + self[word[-1]] if apart else self.encode(word)
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self.encode(word)
-        if len(word) <= 64:
-            self[word] = ids
+        self[word] = ids
         return ids
 
     def fits(self, pair: int) -> bool:
