@@ -108,3 +108,14 @@ def judge(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
                     "_m.n_repeat_words", F.col("_failed").alias("base_failed"),
                     (~F.col("_failed") & (F.col("_lost") <= MAX_LOST_SHARE)).alias("kept"),
                     F.col("_lost").alias("lost_share"), "_m.cleaned"))
+
+
+def clean(docs: DataFrame) -> DataFrame:
+    """The documents that are kept, with their own columns and without the lines that fail.
+
+    Columns named like a measure keep their own values.
+    """
+    own = F.struct(*[name for name in docs.columns if name != "text"])
+    kept = judge(docs.select("text", own.alias("own")), keep=["own"]).where("kept")
+    return kept.select(*[F.col("cleaned").alias(name) if name == "text" else F.col("own").getField(name).alias(name)
+                         for name in docs.columns])

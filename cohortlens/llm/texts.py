@@ -52,5 +52,12 @@ def text_column(make: Callable[[], Callable[[list[str]], pd.DataFrame]], schema:
 
 
 def with_struct(frame: DataFrame, struct: Column, keep: list[str]) -> DataFrame:
-    """``keep`` columns followed by the fields of ``struct``, computed once per row."""
-    return frame.select(*keep, struct.alias("_fields")).select(*keep, "_fields.*")
+    """``keep`` columns followed by the fields of ``struct``, computed once per row.
+
+    A field takes the place of a kept column of the same name.
+    """
+    made = frame.select(struct.alias("made")).schema["made"].dataType.names
+    keep = [name for name in keep if name.lower() not in made]
+    own = F.struct(*keep) if keep else F.struct(F.lit(None).alias("none"))
+    return frame.select(own.alias("own"), struct.alias("made")).select(
+        *[F.col("own").getField(name).alias(name) for name in keep], "made.*")
