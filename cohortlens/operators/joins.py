@@ -2,34 +2,51 @@
 
 A lookup side (a gene header, a position-to-cluster map, a list of conflicting
 samples) is usually small, but nothing in the data guarantees it. These helpers
-count the lookup side first: under the limit it is broadcast, so the large side
-is never shuffled; over the limit the join is left to a shuffled plan.
+measure the lookup side first: under the limit it is broadcast, so the large
+side is never shuffled. Over the limit the join is left to a shuffled plan or,
+where few keys hold all rows of the large side, made with one part of the lookup
+at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a lookup table that may be broadcast to every task. At ~100 bytes per
-# row this keeps a broadcast well under the default 8 GB limit and typical
-# executor memory.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Bytes of a lookup table that may be broadcast to every task.
+BROADCAST_BYTES = 256 << 20
+# What a row takes in a broadcast table beside its values.
+ROW_BYTES = 32
+
+
+def broadcast_parts(small: DataFrame) -> int:
+    """How many parts ``small`` has to be cut into for each to be broadcast (one small job).
+
+    Rows are measured as JSON text, which is at least as long as their binary
+    form for ids, numbers and names, and covers lists.
+    """
+    row = F.octet_length(F.to_json(F.struct("*"))) + ROW_BYTES
+    return max(1, -(-(small.agg(F.sum(row)).first()[0] or 0) // BROADCAST_BYTES))
 
 
-def fits_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``small`` has at most ``max_rows`` rows (one counting job)."""
-    return small.limit(max_rows + 1).count() <= max_rows
+def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``big`` with a lookup table, broadcasting it only when it is small."""
+    return big.join(F.broadcast(small) if broadcast_parts(small) == 1 else small, on, how)
 
 
-def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                max_rows: int = BROADCAST_ROW_LIMIT, measure: DataFrame | None = None) -> DataFrame:
-    """Join ``big`` with a lookup table, broadcasting it only when it is small.
+def join_in_parts(big: DataFrame, small: DataFrame, on: str,
+                  prepare: Callable[[DataFrame], DataFrame] = lambda part: part) -> DataFrame:
+    """Inner join that never shuffles ``big``, for keys that each hold a large share of its rows.
 
-    ``measure`` is the table whose row count bounds the lookup's size when the
-    lookup's rows hold lists (for example the flat pairs a grouped lookup was
-    built from); by default the lookup itself is counted.
+    Each part of ``small`` passes over ``big`` as a broadcast; ``prepare`` may
+    group a part's rows by ``on`` before.
     """
-    if fits_broadcast(small if measure is None else measure, max_rows):
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    parts = broadcast_parts(small)
+    joined = None
+    for number in range(parts):
+        part = small if parts == 1 else small.where(F.pmod(F.xxhash64(*small.columns), F.lit(parts)) == number)
+        found = big.join(F.broadcast(prepare(part)), on)
+        joined = found if joined is None else joined.unionByName(found)
+    return joined

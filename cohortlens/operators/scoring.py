@@ -17,7 +17,7 @@ from ..functions.columns import CONFLICT, COHORT_CODES, cohort_name, label_of
 from ..functions.columns import is_finite, parse_number
 from ..session import materialize
 from ..sources.matrix import data_rows, melt_text, spread
-from .joins import join_lookup
+from .joins import join_in_parts, join_lookup
 
 
 def position_clusters(header: DataFrame, membership: DataFrame) -> DataFrame:
@@ -127,9 +127,9 @@ def score_cells(melted: DataFrame, feeds: DataFrame, on: str, keys: list[str]) -
     # One lookup row per position or gene with the clusters it feeds: the join
     # drops those no requested cluster uses before any cell is parsed, and
     # emits one row per cell; the fan-out to clusters happens after parsing.
-    members = feeds.groupBy(on).agg(
-        F.collect_list(F.struct("cluster_id", "copies")).alias("members"))
-    cells = join_lookup(melted, members, on, measure=feeds)
+    # A position holds a cell of every sample, so cells are never shuffled by it.
+    cells = join_in_parts(melted, feeds, on, lambda part: part.groupBy(on).agg(
+        F.collect_list(F.struct("cluster_id", "copies")).alias("members")))
     parsed = cells.select(*keys, parse_number(F.col("cell")).alias("num"), "members")
     joined = parsed.select(*keys, "num", F.explode("members").alias("m")) \
         .select(*keys, "num", F.col("m.cluster_id").alias("cluster_id"), F.col("m.copies").alias("copies"))

@@ -5,19 +5,20 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import materialize, table_path
 from ..operators import scoring
-from ..sources import catalog, feature_lists, matrix
+from ..sources import catalog, feature_lists, matrix, text_tables
 
 
 @dataclass
 class Study:
-    """Lazy access to a study's Parquet tables inside ``data_dir``.
+    """Lazy access to a study's tables inside ``data_dir``.
 
-    Tables: expr_labelled, expr_unlabelled, gene_clusters, feature_lists,
-    training_libsvm, gbt_models, gbt_nodes.
+    Parquet tables: expr_labelled, expr_unlabelled, gene_clusters, feature_lists,
+    training_libsvm, gbt_models, gbt_nodes. The first four may be text instead.
     """
 
     spark: SparkSession
@@ -26,9 +27,18 @@ class Study:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = self.spark.read.parquet(table_path(self.data_dir, name))
+            self._cache[name] = self._read(name)
         return self._cache[name]
 
+    def _read(self, name: str) -> DataFrame:
+        path = table_path(self.data_dir, name)
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND" or name not in text_tables.READERS:
+                raise
+        return text_tables.READERS[name](self.spark, path.removesuffix(".parquet") + ".csv")
+
     @property
     def labelled(self) -> DataFrame:
         return self.table("expr_labelled")

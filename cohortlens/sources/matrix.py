@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import HEADER_ID, is_finite, parse_number
-from ..operators.joins import join_lookup
+from ..operators.joins import join_in_parts
 
 
 class HeaderError(ValueError):
@@ -158,4 +158,4 @@ def matrix_cells(matrix: DataFrame, keep: list[str], header: DataFrame | None =
     """
     header = gene_header(matrix) if header is None else header
     cells = melt_values(spread(data_rows(matrix)), keep)
-    return join_lookup(cells, header, "pos").select(*keep, "pos", "gene_id", "value")
+    return join_in_parts(cells, header, "pos").select(*keep, "pos", "gene_id", "value")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import join_lookup
+from ..operators.joins import join_in_parts, join_lookup
 from .matrix import data_rows, header_rows
 
 
@@ -45,7 +45,7 @@ def usable_rows(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def gene_cells(rows: DataFrame, headers: DataFrame, keep: list[str]) -> DataFrame:
     """One row per non-blank cell: ``keep`` columns, gene_id and ``cell``, paired through the file's own header."""
     genes = headers.where(F.col("reason").isNull()).select("file", "genes")
-    paired = join_lookup(rows, genes, "file", measure=genes.select(F.explode("genes")))
+    paired = join_in_parts(rows, genes, "file")
     cells = paired.select(*keep, F.explode(F.arrays_zip("genes", "vals")).alias("c")).select(
         *keep, F.col("c.genes").alias("gene_id"), F.col("c.vals").alias("cell"))
     return cells.where(F.col("gene_id").isNotNull() & (F.col("cell") != ""))
