@@ -24,15 +24,20 @@ from pyspark.sql import DataFrame
 from cohortlens.llm.pieces import SPACE, load, read_model
 from cohortlens.llm.texts import text_column, with_struct
 
-# Words remembered per Python process; the memory is emptied when it is full.
-REMEMBERED_WORDS = 500_000
+# Words remembered per Python process. When so many are new, those before them
+# are forgotten unless they were asked for again, so frequent words stay.
+REMEMBERED_WORDS = 400_000
 
 
 class WordIds(dict):
-    """Token ids by word, computed when first asked for."""
+    """Token ids by word, computed when first asked for.
+
+    They are tuples, since Python's garbage collector passes over tuples of numbers.
+    """
 
     def __init__(self, model: bytes):
         super().__init__()
+        self.older: dict[str, tuple[int, ...]] = {}
         self.pieces = load(model)
         self.endings = ahocorasick.Automaton()
         for piece, number in self.pieces.ids.items():
@@ -43,13 +48,16 @@ class WordIds(dict):
         inner = "".join(re.escape(char) for char in sorted({a for pair in self.pieces.joined for a in pair} - {SPACE}))
         self.words = re.compile(f"{SPACE}*[{inner}]+|{SPACE}+|[^{inner}{SPACE}]")
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> tuple[int, ...]:
         if len(word) > 64:
             return self.encode(word)
-        # A last character that no piece joins to the one before, such as a full stop, encodes on its own.
-        apart = len(word) > 1 and (word[-2], word[-1]) not in self.pieces.joined
-        ids = self[word[:-1]] + self[word[-1]] if apart else self.encode(word)
+        ids = self.older.get(word)
+        if ids is None:
+            # A last character that no piece joins to the one before, such as a full stop, encodes on its own.
+            apart = len(word) > 1 and (word[-2], word[-1]) not in self.pieces.joined
+            ids = self[word[:-1]] + self[word[-1]] if apart else self.encode(word)
         if len(self) >= REMEMBERED_WORDS:
+            self.older = dict(self)
             self.clear()
         self[word] = ids
         return ids
@@ -62,7 +70,7 @@ class WordIds(dict):
         self.fitting[pair] = self.pieces.survives(self.text_of.get(left, ""), self.text_of[right])
         return self.fitting[pair]
 
-    def encode(self, word: str) -> list[int]:
+    def encode(self, word: str) -> tuple[int, ...]:
         # The last token of each prefix. 0, the unknown piece, is a character
         # without a piece: it is written as bytes and merges with nothing, like a start.
         last = [-1 if char in self.pieces.ids else 0 for char in word]
@@ -82,7 +90,7 @@ class WordIds(dict):
             else:
                 ids.extend(self.pieces.byte_ids[b] for b in reversed(word[at].encode()))
                 at -= 1
-        return ids[::-1]
+        return tuple(ids[::-1])
 
 
 @lru_cache(maxsize=2)
