@@ -9,7 +9,9 @@ all items.
 Lists are cut into blocks of items with the largest weight of each block. A
 batch of passages is first bounded by block, at once for all of them; passages
 that could still reach the threshold walk the lists with block-max WAND. What it
-returns is verified word by word, the question and the answer each on its own.
+returns is aligned with the passage word by word, so a word that was changed,
+added or left out costs one word. Where an item marks its answer, the question
+and the answer must both be there; any other item is judged as a whole.
 """
 
 from __future__ import annotations
@@ -45,20 +47,51 @@ def question_size(text: str) -> int:
     return -(-3 * len(words_of(text)) // 4)
 
 
+def changes(part: list[str], words: list[str]) -> list[int]:
+    """For every word of ``words``, the fewest words changed, added or left out in a run ending there that holds ``part``.
+
+    Myers' bit-parallel approximate search: bit i of the vectors tells whether
+    the count rises or falls from the first i words of ``part`` to one more.
+    """
+    places: dict[str, int] = defaultdict(int)
+    for i, word in enumerate(part):
+        places[word] |= 1 << i
+    every, last = (1 << len(part)) - 1, 1 << (len(part) - 1)
+    rises, falls, count, counts = every, 0, len(part), []
+    for word in words:
+        same = places.get(word, 0)
+        down = same | falls
+        across = (((same & rises) + rises) ^ rises) | same
+        more, less = falls | (every & ~(across | rises)), rises & across
+        count += bool(more & last) - bool(less & last)
+        counts.append(count)
+        more, less = more << 1 & every, less << 1 & every
+        rises, falls = less | (every & ~(down | more)), more & down
+    return counts
+
+
 @dataclass
 class Item:
     item_id: int
     words: list[str]
     question: int
+    marked: bool
+
+    @property
+    def whole(self) -> bool:
+        """Whether the item is judged as a whole; below two windows one other word can make it another question."""
+        return not self.marked and len(self.words) >= 2 * WIDTH
 
 
 class Index:
     """Blocked BM25 lists of one set of items."""
 
     def __init__(self, items: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75):
-        self.items = [Item(item_id, words, question_size(text)) for item_id, text in items if (words := words_of(text or ""))]
+        self.items = [Item(item_id, words, size := question_size(text), bool(ANSWER.search(text)) and 0 < size < len(words))
+                      for item_id, text in items if (words := words_of(text or ""))]
         self.items.sort(key=lambda item: (len(item.words), item.item_id))
-        self.longest = max((len(item.words) for item in self.items), default=1)
+        # The most words that a leak can take up, with added ones.
+        self.longest = max((len(item.words) + int((1 - OVERLAP) * len(item.words)) for item in self.items), default=1)
         mean = sum(len(item.words) for item in self.items) / max(1, len(self.items))
         spread = Counter(word for item in self.items for word in set(item.words))
         self.lists: dict[str, tuple[list[int], list[float]]] = defaultdict(lambda: ([], []))
@@ -67,8 +100,9 @@ class Index:
             for word, n in Counter(item.words).items():
                 idf = np.log(1 + (len(self.items) - spread[word] + 0.5) / (spread[word] + 0.5))
                 weight[word] = idf * n * (k1 + 1) / (n + k1 * (1 - b + b * len(item.words) / mean))
-            # A passage may lack a fifth of the question's and of the answer's words, at worst the heaviest.
-            lacking = int((1 - OVERLAP) * item.question + 1e-9) + int((1 - OVERLAP) * (len(item.words) - item.question) + 1e-9)
+            # A passage may lack a fifth of the words of each part that is judged, at worst the heaviest.
+            parts = [len(item.words)] if item.whole else [item.question, len(item.words) - item.question]
+            lacking = sum(int((1 - OVERLAP) * part + 1e-9) for part in parts)
             least = sum(sorted(weight.values())[:max(1, len(weight) - lacking)]) * (1 - 1e-9)
             for word, value in weight.items():
                 self.lists[word][0].append(number)
@@ -115,15 +149,33 @@ class Index:
             cursors = [cursor for cursor in cursors if cursor[0] < len(cursor[1])]
         return found
 
-    def overlaps(self, number: int, held: set[tuple[str, ...]]) -> tuple[float, float]:
-        """Share of the question's and of the answer's words that lie in a window the passage holds too."""
+    def overlaps(self, number: int, words: list[str], held: set[tuple[str, ...]]) -> tuple[float, float]:
+        """Share of the question's and of the answer's words that the passage ``words`` holds; ``held`` are its windows.
+
+        Words count that lie in a window the passage holds too, wherever it
+        stands, or else those left by the best alignment. An item judged as a
+        whole has one share for both.
+        """
         item = self.items[number]
         width, covered = min(WIDTH, len(item.words)), np.zeros(len(item.words), bool)
         for start in range(len(item.words) - width + 1):
             if tuple(item.words[start:start + width]) in held:
                 covered[start:start + width] = True
+        if item.whole:
+            share = max(float(covered.mean()), 1 - min(changes(item.words, words)) / len(item.words))
+            return share, share
         question, answer = covered[:item.question], covered[item.question:]
-        return float(question.mean()), float(answer.mean()) if len(answer) else 1.0
+        shares = float(question.mean()) if len(question) else 1.0, float(answer.mean()) if len(answer) else 1.0
+        if min(shares) >= OVERLAP or not item.marked or item.question < 2 * WIDTH:
+            return shares
+        before, after = changes(item.words[:item.question], words), item.words[item.question:]
+        if len(after) >= 2 * WIDTH:
+            aligned = 1 - min(before) / item.question, 1 - min(changes(after, words)) / len(after)
+        else:
+            # A short answer is found in many texts, so it counts in full and right after its question.
+            ends = [count for i, count in enumerate(before, 1) if words[i:i + len(after)] == after]
+            aligned = 1 - min(ends, default=item.question) / item.question, float(bool(ends))
+        return max(shares, aligned, key=min)
 
     def search(self, texts: list[str]) -> list[list[tuple[int, float, float]]]:
         """For every text the leaked items with both overlaps, by item."""
@@ -133,7 +185,7 @@ class Index:
             words = words_of(text)
             all_words.append(words)
             numbers = np.fromiter((known(word, absent) for word in words), np.int64, len(words))
-            # Passages overlap by the longest item, so that one of them holds all of any leak.
+            # Passages overlap by the longest leak, so that one of them holds all of any leak.
             for start in range(0, max(1, len(words) - self.longest), self.longest):
                 passages.append((place, start))
                 tokens.append(np.unique(numbers[start:start + 2 * self.longest]))
@@ -149,7 +201,7 @@ class Index:
                 widths = {min(WIDTH, len(self.items[number].words)) for number in candidates}
                 held = {tuple(words[i:i + width]) for width in widths for i in range(len(words) - width + 1)}
                 for number in candidates:
-                    question, answer = self.overlaps(number, held)
+                    question, answer = self.overlaps(number, words, held)
                     if min(question, answer) >= OVERLAP:
                         item_id = self.items[number].item_id
                         found[place][item_id] = max(found[place].get(item_id, (0.0, 0.0)), (question, answer))

@@ -118,6 +118,24 @@ def test_leaks_are_found_whole_and_only_them(spark):
         assert index.retrieve(held) == sorted(n for n, score in total.items() if score >= 1)
 
 
+def test_a_changed_word_costs_a_leak_one_word(spark):
+    # Made-up items; each copy has words replaced.
+    rng = random.Random(12)
+    items = [(i, " ".join(f"w{rng.randrange(400)}" for _ in range(30))) for i in range(40)]
+    question = "which of these old harbour towns was the first to light its pier by gas"
+    items.append((40, f"{question}?\nAnswer: Milford"))
+    copies = []
+    for i, text in items[:40]:
+        words = text.split()
+        for place in [25] if i == 0 else rng.sample(range(30), 1 + i % 6):
+            words[place] = "other"
+        copies.append((i, f"{PROSE[0]} {' '.join(words)} {PROSE[1]}"))
+    copies += [(40, f"{PROSE[0]} {question.replace('pier', 'quay')}? Answer: Milford"), (41, f"{question}? Answer: Dover"),
+               (42, " ".join(" ".join([*text.split()[:20], *["other"] * 10]) for _, text in items[:5]))]
+    found = benchmark_leaks.find_leaks(frame(spark, copies), frame(spark, items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(41)}
+
+
 def test_quality_and_language_on_held_out_rows(spark):
     rng = random.Random(4)
     talk = {"en": "the and that with from this have were which their would about".split(),
