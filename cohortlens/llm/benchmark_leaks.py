@@ -11,7 +11,9 @@ batch of passages is first bounded by block, at once for all of them; passages
 that could still reach the threshold walk the lists with block-max WAND. What it
 returns is aligned with the passage word by word, so a word that was changed,
 added or left out costs one word. Where an item marks its answer, the question
-and the answer must both be there; any other item is judged as a whole.
+and the answer must both be there; any other item is judged as a whole. Items of
+a few words are common phrases, so they must make up whole lines of the document
+or be a question together with its marked answer.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -177,6 +180,16 @@ class Index:
             aligned = 1 - min(ends, default=item.question) / item.question, float(bool(ends))
         return max(shares, aligned, key=min)
 
+    def stands_alone(self, number: int, words: list[str], first: int, edges: set[int]) -> bool:
+        """Whether a short item is a passage of its own in ``words``, which start at word ``first`` of their text.
+
+        ``edges`` are the places between words where a line of the text starts or ends.
+        """
+        item = self.items[number]
+        size = len(item.words)
+        return any(words[i:i + size] == item.words and (item.marked or {first + i, first + i + size} <= edges)
+                   for i in range(len(words) - size + 1))
+
     def search(self, texts: list[str]) -> list[list[tuple[int, float, float]]]:
         """For every text the leaked items with both overlaps, by item."""
         known, absent = self.terms.get, len(self.terms)
@@ -190,6 +203,7 @@ class Index:
                 passages.append((place, start))
                 tokens.append(np.unique(numbers[start:start + 2 * self.longest]))
         found: list[dict[int, tuple[float, float]]] = [{} for _ in texts]
+        edges: dict[int, set[int]] = {}
         step = max(1, 16_000_000 // (2 * self.longest * max(1, self.tops.shape[1])))
         for first in range(0, len(passages), step):
             part = [terms if len(terms) else np.array([absent]) for terms in tokens[first:first + step]]
@@ -200,7 +214,11 @@ class Index:
                 candidates = self.retrieve({word for word in words if word in self.terms})
                 widths = {min(WIDTH, len(self.items[number].words)) for number in candidates}
                 held = {tuple(words[i:i + width]) for width in widths for i in range(len(words) - width + 1)}
+                if place not in edges and any(len(self.items[number].words) < WIDTH for number in candidates):
+                    edges[place] = {0, *accumulate(len(words_of(line)) for line in texts[place].splitlines())}
                 for number in candidates:
+                    if len(self.items[number].words) < WIDTH and not self.stands_alone(number, words, start, edges[place]):
+                        continue
                     question, answer = self.overlaps(number, words, held)
                     if min(question, answer) >= OVERLAP:
                         item_id = self.items[number].item_id

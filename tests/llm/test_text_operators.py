@@ -136,6 +136,14 @@ def test_a_changed_word_costs_a_leak_one_word(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(41)}
 
 
+def test_short_items_leak_only_as_passages_of_their_own(spark):
+    items = [(0, "Yes"), (1, "past the old mill"), (2, "Two plus two?\nAnswer: four"), (3, "Why?\nA: rain")]
+    docs = [(0, f"Yes, {PROSE[0]}"), (1, f"{PROSE[1]}\n- Yes.\n{PROSE[2]}"), (2, "Past the old mill!"), (3, f"{PROSE[1]} Why? A: rain. {PROSE[2]}"),
+            (4, "Why a little rain?"), (5, f"{PROSE[3]} Two plus two? Answer: four"), (6, "Yes"), (7, "two plus two")]
+    found = benchmark_leaks.find_leaks(frame(spark, docs), frame(spark, items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 0), (2, 1), (3, 3), (5, 2), (6, 0)}
+
+
 def test_quality_and_language_on_held_out_rows(spark):
     rng = random.Random(4)
     talk = {"en": "the and that with from this have were which their would about".split(),
