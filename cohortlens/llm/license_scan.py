@@ -3,8 +3,10 @@
 Lines, paragraphs and whole texts are normalised and compared with each template
 by the Dice coefficient of their bigram sets. A template is only compared where
 the two set sizes could still reach the threshold, and only in texts that hold a
-word without which no template is reached. All of it is built-in column
-expressions.
+word without which no template is reached. Statements inside longer passages are
+found by runs of words as long as a template, laid where one of its telling
+bigrams stands. Of the licences that fit one passage only the best counts. All
+of it is built-in column expressions.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.line_rules import let
+from cohortlens.llm.line_rules import let, word_array
 
 # Licence statements as they are commonly written, by licence.
 MIT_GRANT = (
@@ -26,10 +28,9 @@ MIT_GRANT = (
 APACHE_NOTICE = (
     "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
     "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0")
-GPL_NOTICE = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-    "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-    "later version.")
+GNU_NOTICE = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+    "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
 BSD_GRANT = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
     "following conditions are met:")
@@ -40,9 +41,15 @@ TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", APACHE_NOTICE),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", GPL_NOTICE),
+    ("GPL-3.0", GNU_NOTICE.format("program", "General", "3")),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", GNU_NOTICE.format("program", "General", "2")),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", GNU_NOTICE.format("library", "Lesser General", "3")),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", GNU_NOTICE.format("library", "Lesser General", "2.1")),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", GNU_NOTICE.format("program", "Affero General", "3")),
     ("BSD", "Licensed under the BSD License."),
     ("BSD", BSD_GRANT),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -56,9 +63,26 @@ TEMPLATES = [
 THRESHOLD = 0.8
 
 
-def template_bigrams(text: str) -> list[str]:
+def template_pairs(text: str) -> list[str]:
+    """The bigrams of a template as they follow each other."""
     words = re.sub(r"[\W_]+", " ", text.lower()).split()
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
+
+
+def template_bigrams(text: str) -> list[str]:
+    return sorted(set(template_pairs(text)))
+
+
+def telling_bigrams(templates: list[list[str]], reach: float) -> dict[str, list[tuple[int, int]]]:
+    """Bigrams of which every run of words similar enough to a template holds one, with (template, place) of each."""
+    places: dict[str, list[tuple[int, int]]] = {}
+    for number, pairs in enumerate(templates):
+        grams = sorted(set(pairs), key=lambda gram: (-len(gram), gram))
+        chosen = set(grams[:int(len(grams) * (1 - reach) + 1e-9) + 1])
+        for place, gram in enumerate(pairs):
+            if gram in chosen:
+                places.setdefault(gram, []).append((number, place))
+    return places
 
 
 def telling_words(templates: list[list[str]], reach: float) -> list[str]:
@@ -84,7 +108,8 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     ``similarity`` repeat the first one and are null where there is none, as for
     null and empty texts. Repeated rows stay repeated.
     """
-    known = [(name, grams) for name, text in templates or TEMPLATES if (grams := template_bigrams(text))]
+    stated = [(name, pairs) for name, text in templates or TEMPLATES if (pairs := template_pairs(text))]
+    known = [(name, sorted(set(pairs))) for name, pairs in stated]
     reach = threshold / (2 - threshold)
     least = min(len(grams) for _, grams in known) * reach
     most = max(len(grams) for _, grams in known) / reach
@@ -95,7 +120,8 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
             F.lit(name).alias("license"),
             (2.0 * F.size(F.array_intersect(F.array(*map(F.lit, own)), grams)) / (size + len(own))).alias("similarity")))
             for name, own in known]
-        return F.filter(F.array(*found), lambda match: match["similarity"] >= threshold)
+        reached = F.filter(F.array(*found), lambda match: match["similarity"] >= threshold)
+        return F.filter(reached, lambda match: match["similarity"] == F.array_max(F.transform(reached, lambda m: m["similarity"])))
 
     def bigrams(words: Column) -> Column:
         return F.array_distinct(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
@@ -107,6 +133,45 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
             F.size(words) - 1 < least, nothing).otherwise(
             let(bigrams(words), lambda grams: F.when(F.size(grams) <= most, compared(grams)).otherwise(nothing))))
 
+    def runs(words: Column) -> Column:
+        """The best match at every place of a text where a run of words is similar enough to a template."""
+        def laid(pair: Column, i: Column) -> Column:
+            return F.transform(places[pair], lambda at: F.struct((i - at["place"]).alias("first"), at["number"].alias("number")))
+
+        def measured(at: Column) -> Column:
+            def match(own: Column) -> Column:
+                first = F.greatest(at["first"], F.lit(0))
+                size = at["first"] + own["size"] - first
+                return let(bigrams(F.slice(words, first + 1, size)), lambda grams: F.struct(
+                    (2.0 * F.size(F.array_intersect(own["grams"], grams)) / (F.size(grams) + F.size(own["grams"]))).alias("similarity"),
+                    size.alias("size"), own["license"].alias("license"), first.alias("first")))
+            return let(F.get(shapes, at["number"]), match)
+
+        def same_place(a: Column, b: Column) -> Column:
+            shared = F.least(a["first"] + a["size"], b["first"] + b["size"]) - F.greatest(a["first"], b["first"])
+            return 2 * shared > F.greatest(a["size"], b["size"])
+
+        def add(done: Column, match: Column) -> Column:
+            known_better = F.exists(done, lambda m: (m["license"] == match["license"]) & (m["similarity"] >= match["similarity"]))
+            return F.when(match.isNull() | known_better, done).otherwise(F.array_append(done, F.struct(
+                match["license"].alias("license"), match["similarity"].alias("similarity"))))
+
+        def step(state: Column, match: Column) -> Column:
+            here = F.coalesce(same_place(state["last"], match), F.lit(False))
+            return F.struct(F.when(here, state["done"]).otherwise(add(state["done"], state["last"])).alias("done"),
+                            F.when(here, F.greatest(state["last"], match)).otherwise(match).alias("last"))
+
+        pairs = F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
+        starts = F.array_sort(F.array_distinct(F.flatten(F.filter(F.transform(pairs, laid), lambda at: at.isNotNull()))))
+        reached = F.filter(F.transform(starts, measured), lambda match: match["similarity"] >= threshold)
+        none = F.lit(None).cast("struct<similarity:double,size:int,license:string,first:int>")
+        return F.aggregate(reached, F.struct(nothing.alias("done"), none.alias("last")), step,
+                           lambda state: add(state["done"], state["last"]))
+
+    places = F.create_map(*[part for gram, found in telling_bigrams([pairs for _, pairs in stated], reach).items() for part in (
+        F.lit(gram), F.array(*[F.struct(F.lit(number).alias("number"), F.lit(place).alias("place")) for number, place in found]))])
+    shapes = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(len(pairs) + 1).alias("size"),
+                                F.array(*map(F.lit, sorted(set(pairs)))).alias("grams")) for name, pairs in stated])
     nothing = F.array().cast("array<struct<license:string,similarity:double>>")
     telling = telling_words([grams for _, grams in known], reach)
 
@@ -124,7 +189,8 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     def scanned(low: Column) -> Column:
         plain = F.regexp_replace(low, r"[^\p{L}\p{N}\n]+", " ")
         return F.when(reduce(Column.__or__, [F.contains(low, F.lit(word)) for word in telling]),
-                      let(plain, lambda body: F.flatten(F.transform(passages(body), matches)))).otherwise(nothing)
+                      let(plain, lambda body: F.concat(
+                          F.flatten(F.transform(passages(body), matches)), let(word_array(body), runs)))).otherwise(nothing)
 
     found = let(let(F.lower(F.coalesce("text", F.lit(""))), scanned), best)
     ordered = F.transform(found, lambda match: F.struct(match["license"].alias("license"), (-match["distance"]).alias("similarity")))
