@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.texts import text_column
-from cohortlens.session import checkpoint_root, materialize
+from cohortlens.session import checkpoint_root, materialize, work_dir
 
 BITS = 64
 # Fingerprints under one mask key that are compared pair by pair; larger sets
@@ -111,6 +111,21 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def _fingerprints(words: int):
+    """A column function for the fingerprint of a text."""
+    def make():
+        return lambda texts: pd.DataFrame({"fp": [fingerprint(text, words) for text in texts]})
+
+    return lambda text: text_column(make, "fp long")(text)["fp"]
+
+
+def group_fingerprints(prints: DataFrame, radius: int = 2) -> DataFrame:
+    """Every distinct ``fp`` of ``prints`` and its ``group``, the smallest fingerprint it is connected to."""
+    nodes = materialize(prints.select("fp").distinct())
+    return nodes.join(components(links(nodes, radius)), F.col("fp") == F.col("node"), "left").select(
+        "fp", F.coalesce("component", "fp").alias("group"))
+
+
 def group_documents(docs: DataFrame, words: int = 3, radius: int = 2) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id per document.
 
@@ -120,28 +135,26 @@ def group_documents(docs: DataFrame, words: int = 3, radius: int = 2) -> DataFra
     Repeated rows stay repeated.
     """
     checkpoint_root(docs.sparkSession)
-
-    def make():
-        return lambda texts: pd.DataFrame({"fp": [fingerprint(text, words) for text in texts]})
-
-    prints = materialize(docs.select("doc_id", text_column(make, "fp long")("text").alias("p")).select("doc_id", "p.fp"))
-    # One node per fingerprint, named by its smallest document.
-    nodes = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("node")).where("node IS NOT NULL"))
-    found = links(nodes.select("fp"), radius)
-    edges = (found.join(nodes.select(F.col("fp").alias("a"), F.col("node").alias("na")), "a")
-             .join(nodes.select(F.col("fp").alias("b"), F.col("node").alias("nb")), "b")
-             .select(F.col("na").alias("a"), F.col("nb").alias("b")))
-    named = nodes.join(components(edges), "node", "left").select(
-        "fp", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(named, "fp", "left").select(
+    prints = materialize(docs.select("doc_id", _fingerprints(words)("text").alias("fp")))
+    groups = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("least")).join(group_fingerprints(prints, radius), "fp"))
+    names = groups.groupBy("group").agg(F.min("least").alias("component_id"))
+    return prints.join(groups.join(names, "group").select("fp", "component_id"), "fp", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 3, radius: int = 2) -> DataFrame:
-    """``docs`` without the documents that are near-duplicates of one with a smaller doc_id.
+    """One row of ``docs`` for each group of near-duplicates: the one with the smallest doc_id, null ids last.
 
-    Rows with a null doc_id stay; a repeated doc_id keeps its rows.
+    Rows are told apart by a key of their own, whatever their doc_id. The keys
+    are written with the rows, so they stay the same when a task is run again.
     """
-    groups = group_documents(docs, words, radius)
-    repeats = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    spark = docs.sparkSession
+    path = f"{work_dir(spark, 'near_duplicates')}/rows"
+    docs.select(F.struct(*docs.columns).alias("own"), _fingerprints(words)("text").alias("fp"),
+                F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    order = F.struct(F.col("own.doc_id").isNull().alias("unnamed"), F.col("own.doc_id").alias("doc_id"), "row")
+    keyed = rows.select("fp", "row", order.alias("order")).join(group_fingerprints(rows, radius), "fp")
+    first = keyed.groupBy("group").agg(F.min("order").alias("first"), F.count("*").alias("members")).where("members > 1")
+    repeats = keyed.join(first, "group").where(F.col("row") != F.col("first.row")).select("row")
+    return rows.join(repeats, "row", "left_anti").select("own.*")
