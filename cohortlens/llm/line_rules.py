@@ -21,11 +21,15 @@ MAX_LOST_SHARE = 0.3
 # Shares of a line's characters.
 MAX_SYMBOL_SHARE = 0.05
 MAX_SHOUTED_SHARE = 0.05
+# A notice is a sentence or two around its phrases; longer lines merely mention them.
+MIN_NOTICE_SHARE = 0.1
 
 # Lines that are nothing but a menu entry, and phrases that only notices hold.
 NAVIGATION = r"(?i)^\W*(home|menu|login|log in|sign in|sign up|search|next|previous|back to top|skip to content|read more|click here|share this|site map)\W*$"
 BOILERPLATE = ["cookie policy", "privacy policy", "terms of use", "terms of service", "enable javascript",
                "subscribe to our newsletter", "lorem ipsum"]
+# How placeholder text begins, of any length.
+PLACEHOLDER = r"^\W*lorem ipsum dolor"
 
 
 def let(value: Column, body) -> Column:
@@ -65,12 +69,19 @@ def repeated_words(words: Column, width: int = 5) -> Column:
     return let(words, lambda w: F.when(F.size(w) < width, F.lit(0).cast("long")).otherwise(let(windows(w), count)))
 
 
+def is_notice(low: Column) -> Column:
+    """Whether a lower-case line is boilerplate: its phrases make up a good part of it, or it is placeholder text."""
+    phrases = reduce(Column.__add__, [F.length(low) - F.length(F.replace(low, F.lit(x), F.lit(""))) for x in BOILERPLATE])
+    return F.when(reduce(Column.__or__, [F.contains(low, F.lit(x)) for x in BOILERPLATE]),
+                  (phrases >= F.length(low) * MIN_NOTICE_SHARE) | low.rlike(PLACEHOLDER)).otherwise(False)
+
+
 def line_passes(line: Column) -> Column:
     """Whether a line stays: its punctuation is that of prose, and it is neither navigation nor boilerplate."""
     size = F.length(line)
     symbols = F.regexp_count(line, F.lit(SYMBOLS))
     shouted = size - F.length(F.replace(line, F.lit("!!"), F.lit("")))
-    notice = let(F.lower(line), lambda low: reduce(Column.__or__, [F.contains(low, F.lit(x)) for x in BOILERPLATE]))
+    notice = let(F.lower(line), is_notice)
     return ((symbols <= size * MAX_SYMBOL_SHARE) & (shouted <= size * MAX_SHOUTED_SHARE)
             & ~((size <= 40) & line.rlike(NAVIGATION)) & ~notice)
 
