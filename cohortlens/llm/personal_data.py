@@ -105,12 +105,22 @@ def examples(texts: list[str], seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
     return np.array(rows), np.array(tags)
 
 
+def sample(docs: DataFrame) -> pd.DataFrame:
+    """SAMPLE_DOCUMENTS different documents, or all if there are fewer, none longer than SAMPLE_CHARS.
+
+    They are those with the smallest hashes of doc_id and text. The hashes are
+    compared first, so only texts of the sample travel.
+    """
+    keyed = docs.where(F.length("text") <= SAMPLE_CHARS).select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
+    smallest = keyed.select("key").distinct().orderBy("key").limit(SAMPLE_DOCUMENTS)
+    last = smallest.agg(F.max("key")).first()[0]
+    chosen = keyed.where(F.col("key") <= F.lit(last).cast("long")).distinct().orderBy("key").limit(SAMPLE_DOCUMENTS)
+    return chosen.toPandas().sort_values(["doc_id", "key"])
+
+
 def train(docs: DataFrame) -> Tagger:
-    """A tagger trained on about SAMPLE_DOCUMENTS documents, chosen by a hash of doc_id, none longer than SAMPLE_CHARS."""
-    share = int(min(1, SAMPLE_DOCUMENTS / max(1, docs.count())) * 1_000_000)
-    rows = (docs.where((F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share) & (F.length("text") <= SAMPLE_CHARS))
-            .select("doc_id", "text").toPandas().sort_values("doc_id", kind="stable"))
-    return Tagger(len(KINDS)).fit(*examples(rows["text"].tolist() or [""]))
+    """A tagger trained on a sample of the documents."""
+    return Tagger(len(KINDS)).fit(*examples(sample(docs)["text"].tolist() or [""]))
 
 
 def tagged_spans(text: str, tags: np.ndarray, base: list[Span]) -> list[Span]:
