@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import (benchmark_leaks, compression_quality, language_id, license_scan, line_rules, personal_data,
-                            piece_encoding, simhash_groups, token_counts, warc_bundles)
+from cohortlens.llm import (benchmark_leaks, compression_quality, filter_audit, language_id, license_scan, line_rules,
+                            personal_data, piece_encoding, simhash_groups, token_counts, warc_bundles, word_pair_groups)
 from cohortlens.llm.texts import read_table
 from cohortlens.session import work_dir
 
@@ -74,3 +74,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences stated in every document."""
     return license_scan.find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document filter removes per source, in every order of the filters."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document by the word pairs it shares with others."""
+    return word_pair_groups.group_documents(read_table(spark, data_dir, "documents"))
