@@ -8,8 +8,8 @@ thrown into one of the sketch's bins, and a bin keeps its smallest value; values
 of a later round are larger, so rounds end when all bins are filled. From round
 ``BINS`` on, a round fills one bin from all elements, so even a set of one pair
 fills its sketch. Two sets agree in a bin as often as their similarity says,
-with the spread of independent draws. Bins are joined to bands; sets that agree
-in a band are compared in full.
+with the spread of independent draws. Bins are joined to bands; of the sets that
+agree in a band, those whose sketches are close enough are compared in full.
 
 A band that many sets share is not compared pair by pair. First each set is held
 against one other set, the same for most of its likes, which joins most near
@@ -18,16 +18,18 @@ copies. Then only sets outside a band's largest group are held against the band.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.simhash_groups import components
-from cohortlens.llm.texts import text_column
+from cohortlens.llm.texts import batches
+from cohortlens.operators.joins import join_lookup
 from cohortlens.session import materialize, work_dir
 
 # Least part of the union that two linked sets share, in percent.
@@ -35,6 +37,9 @@ SHARE = 80
 # Two sets of this similarity agree in none of the bands once in 300 million times.
 BANDS, BAND_BINS = 64, 6
 BINS = BANDS * BAND_BINS
+# Lowest bits of the bins in which two sketches may differ. Half of the bins that disagree
+# do, so linked sets differ in 38 of 384 on average, and in over 80 once in 300 million times.
+DIFFERENT = 80
 EMPTY = np.uint64(2 ** 64 - 1)
 
 
@@ -82,33 +87,52 @@ def band_keys(bins: np.ndarray) -> np.ndarray:
     return reduce(lambda key, n: mix(key + parts[:, :, n]), range(BAND_BINS), mix(start)).view(np.int64)
 
 
-def _described():
-    def work(texts: list[str]) -> pd.DataFrame:
-        sets = [word_pairs(text) for text in texts]
-        return pd.DataFrame({
-            "n_shingles": [len(s) for s in sets], "content": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-            "bands": list(band_keys(sketch(sets))), "shingles": [s.view(np.int64) for s in sets]})
-
-    return work
-
-
-def compare(pairs: DataFrame, sets: DataFrame, share: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose sets share at least ``share`` percent of their union."""
-    one, other = (sets.select(F.col("row").alias(name), F.col("shingles").alias(f"set_{name}")) for name in ("a", "b"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(other, "b").join(one, "a")
-            .where(100 * common >= share * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"))
-
-
-def set_links(sets: DataFrame, share: int = SHARE) -> DataFrame:
-    """``node`` and ``component`` of the linked ones among different sets (row, n_shingles, bands, shingles)."""
+def _lists(rows: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(rows.view(np.int64)))
+
+
+def describe(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The set and the sketch of every row (doc_id, text), handed on a few million characters at a time."""
+    for frame in frames:
+        start = 0
+        for texts in batches([text or "" for text in frame.column("text").to_pylist()]):
+            sets = [word_pairs(text) for text in texts]
+            sizes, bins = np.fromiter(map(len, sets), np.int64, len(sets)), sketch(sets)
+            signs = np.packbits((bins & np.uint64(1)).astype(bool), axis=1)
+            yield pa.RecordBatch.from_arrays([
+                frame.column("doc_id").slice(start, len(texts)), pa.array(sizes),
+                pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                _lists(band_keys(bins).reshape(-1), np.arange(len(sets) + 1) * BANDS),
+                _lists(signs.reshape(-1), np.arange(len(sets) + 1) * (BINS // 64)),
+                _lists(np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)]))],
+                ["doc_id", "n_shingles", "content", "bands", "bits", "shingles"])
+            start += len(texts)
+
+
+def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) whose sets share at least ``SHARE`` percent of their union."""
+    def with_both(pairs: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+        one, other = (rows.select(F.col("row").alias(side), F.col(name).alias(f"of_{side}")) for side in ("a", "b"))
+        return pairs.join(other, "b").join(one, "a")
+
+    differing = sum((F.bit_count(F.col("of_a")[i].bitwiseXOR(F.col("of_b")[i])) for i in range(BINS // 64)), F.lit(0))
+    close = materialize(with_both(pairs, sets, "bits").where(differing <= DIFFERENT).select("a", "b"))
+    # Only the sets that are compared in full are moved.
+    needed = materialize(close.select(F.explode(F.array("a", "b")).alias("row")).distinct())
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    return (with_both(close, join_lookup(sets, needed, "row", "left_semi"), "shingles")
+            .where(100 * common >= SHARE * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
+
+
+def set_links(sets: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of the linked ones among different sets (row, n_shingles, bands, bits, shingles)."""
     banded = sets.select("row", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("members"), F.min("row").alias("first")).where("members > 1")
     held = materialize(banded.join(shared.drop("members"), "band"))
     # A set of another size cannot share enough.
-    fits = lambda n, m: 100 * F.least(n, m) >= share * F.greatest(n, m)
+    fits = lambda n, m: 100 * F.least(n, m) >= SHARE * F.greatest(n, m)
     pairs = held.where("row <> first").groupBy(F.col("row").alias("a")).agg(F.min("first").alias("b"))
-    links = materialize(compare(pairs, sets, share))
+    links = materialize(compare(pairs, sets))
     held, tried = held.drop("first"), 16
     while True:
         known = components(links)
@@ -125,7 +149,7 @@ def set_links(sets: DataFrame, share: int = SHARE) -> DataFrame:
                    .select("band", F.col("row").alias("b"), F.col("n").alias("m"), F.col("of").alias("other")))
         pairs = (mixed.join(outside, "band").where((F.col("of") != F.col("other")) & fits(F.col("n"), F.col("m")))
                  .select(F.greatest("row", "b").alias("a"), F.least("row", "b").alias("b")).distinct())
-        found = materialize(compare(pairs, sets, share))
+        found = materialize(compare(pairs, sets))
         left = largest.where(F.col("all") - F.col("largest.members") > tried).select("band")
         more, found_any = left.limit(1).count(), found.limit(1).count()
         links = links.unionByName(found) if found_any else links
@@ -134,7 +158,7 @@ def set_links(sets: DataFrame, share: int = SHARE) -> DataFrame:
         held, tried = mixed.drop("of").join(left, "band", "left_semi"), tried * 16
 
 
-def group_documents(docs: DataFrame, share: int = SHARE) -> DataFrame:
+def group_documents(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``docs``.
 
     ``component_id`` is the smallest doc_id of the group, and ``kept`` marks the
@@ -145,14 +169,15 @@ def group_documents(docs: DataFrame, share: int = SHARE) -> DataFrame:
     """
     spark = docs.sparkSession
     path = f"{work_dir(spark, 'word_pair_groups')}/sets"
-    described = text_column(_described, "n_shingles long, content binary, bands array<long>, shingles array<long>")
-    (docs.select("doc_id", described(F.col("text")).alias("made"), F.monotonically_increasing_id().alias("row"))
-     .select("doc_id", "row", "made.*").write.parquet(path))
+    schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, content binary, bands array<long>, "
+              "bits array<long>, shingles array<long>")
+    (docs.select("doc_id", "text").mapInArrow(describe, schema).withColumn("row", F.monotonically_increasing_id())
+     .write.parquet(path))
     rows = spark.read.parquet(path)
     # Equal sets are one node, named by its first row.
     nodes = materialize(rows.where("n_shingles > 0").groupBy("content").agg(F.min("row").alias("node"), F.min("doc_id").alias("least")))
-    sets = rows.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
-    linked = set_links(sets.select("row", "n_shingles", "bands", "shingles"), share)
+    sets = join_lookup(rows, nodes.select(F.col("node").alias("row")), "row", "left_semi")
+    linked = set_links(sets.select("row", "n_shingles", "bands", "bits", "shingles"))
     grouped = materialize(nodes.join(linked, "node", "left").select("content", "least", F.coalesce("component", "node").alias("of")))
     names = grouped.groupBy("of").agg(F.min("least").alias("name"))
     named = grouped.join(names, "of").select("content", "name")
