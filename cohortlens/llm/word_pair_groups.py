@@ -127,13 +127,17 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def set_links(sets: DataFrame) -> DataFrame:
     """``node`` and ``component`` of the linked ones among different sets (row, n_shingles, bands, bits, shingles)."""
     banded = sets.select("row", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("members"), F.min("row").alias("first")).where("members > 1")
-    held = materialize(banded.join(shared.drop("members"), "band"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    held = materialize(banded.join(shared, "band"))
+    # The least changed of many copies has most bands in common with the others, so most of them are linked to it.
+    known = held.groupBy("row").agg(F.sum("members").alias("met"))
+    leads = held.join(known, "row").groupBy("band").agg(F.max(F.struct("met", "row")).alias("lead"))
+    pairs = (held.join(leads, "band").groupBy(F.col("row").alias("a")).agg(F.max("lead").alias("lead"))
+             .select("a", F.col("lead.row").alias("b")).where("a <> b"))
     # A set of another size cannot share enough.
     fits = lambda n, m: 100 * F.least(n, m) >= SHARE * F.greatest(n, m)
-    pairs = held.where("row <> first").groupBy(F.col("row").alias("a")).agg(F.min("first").alias("b"))
     links = materialize(compare(pairs, sets))
-    held, tried = held.drop("first"), 16
+    held, tried = held.drop("members"), 16
     while True:
         known = components(links)
         # Only bands that still hold several groups are looked at again.
