@@ -22,7 +22,7 @@ from functools import lru_cache
 import pandas as pd
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FRAME_BYTES = 1 << 20
@@ -42,9 +42,8 @@ def page_uri(page_id) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
 
 
-def page_of(uri: str | None) -> int | None:
-    number = (uri or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+def page_of(uri: str | None) -> str | None:
+    return (uri or "").removeprefix("<urn:page:").removesuffix(">") or None
 
 
 def record(page_id, url: str | None, payload: bytes, refers_to, date: str) -> bytes:
@@ -129,14 +128,22 @@ def read_record(path: str, frame: int, offset: int) -> tuple[dict[str, str], byt
     return parse(read_frame(path, frame), offset)[:2]
 
 
+def payload_column() -> Column:
+    """A page's payload: its html in UTF-8."""
+    return F.coalesce("html", F.lit("")).cast("binary")
+
+
+def digest_column() -> Column:
+    return F.unhex(F.sha1(payload_column())).alias("digest")
+
+
 def find_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """page_id and refers_to of the pages whose payload a page with a larger id has too."""
-    payload = F.coalesce("html", F.lit("")).cast("binary")
-    narrow = (pages.where(F.col("page_id").isNotNull() & (F.octet_length(payload) >= least_bytes))
-              .select("page_id", F.unhex(F.sha1(payload)).alias("digest")))
+    """page_id, digest and refers_to of the pages whose payload a page with a larger id has too."""
+    narrow = pages.where(F.col("page_id").isNotNull() & (F.octet_length(payload_column()) >= least_bytes)).select(
+        "page_id", digest_column())
     shared = (narrow.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least"))
               .where("least < refers_to").drop("least"))
-    return narrow.join(shared, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    return narrow.join(shared, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: str = "2025-01-01T00:00:00Z") -> DataFrame:
@@ -147,11 +154,13 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
     that is run again writes a new archive. ``folder`` must be shared by all
     executors. A null html is an empty payload and a null url the page's own
     name. Rows with a null page_id are responses. Rows that repeat a page_id all
-    get their record.
+    get their record, and each refers only to a page with its own payload.
     """
     files, path = open_folder(folder)
     files.create_dir(path, recursive=True)
-    rows = pages.select("page_id", "url", "html").join(find_revisits(pages, least_bytes), "page_id", "left")
+    # Ids travel as text: pandas would turn a column with nulls into floats and round large ids.
+    rows = (pages.select("page_id", "url", "html", digest_column()).join(find_revisits(pages, least_bytes), ["page_id", "digest"], "left")
+            .select(F.col("page_id").cast("string"), "url", "html", F.col("refers_to").cast("string")))
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         archive = None
@@ -160,15 +169,15 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
             places = []
             for page_id, url, html, refers_to in zip(*(frame[name] for name in ("page_id", "url", "html", "refers_to"))):
                 payload = html.encode("utf-8", "surrogatepass") if isinstance(html, str) else b""
-                page_id, refers_to = (None if pd.isna(x) else int(x) for x in (page_id, refers_to))
                 places.append((page_id, archive.name, *archive.add(record(page_id, url, payload, refers_to, date))))
-            yield pd.DataFrame(places, columns=["page_id", "archive", "frame", "offset"]).astype({"page_id": "Int64"})
+            yield pd.DataFrame(places, columns=["page_id", "archive", "frame", "offset"])
         if archive:
             archive.close()
 
-    schema = "page_id long, archive string, frame int, offset long"
-    rows.mapInPandas(write, schema).write.mode("overwrite").parquet(f"{folder}/index")
-    return pages.sparkSession.read.schema(schema).parquet(f"{folder}/index")
+    rest = "archive string, frame int, offset long"
+    index = rows.mapInPandas(write, f"page_id string, {rest}").withColumn("page_id", F.col("page_id").cast("long"))
+    index.write.mode("overwrite").parquet(f"{folder}/index")
+    return pages.sparkSession.read.schema(f"page_id long, {rest}").parquet(f"{folder}/index")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,8 +202,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                                  len(payload) if whole else int(header.rpartition(b"Content-Length: ")[2]),
                                  payload_digest(payload) if whole else fields["WARC-Payload-Digest"].removeprefix("sha1:"),
                                  fields["WARC-Type"], page_of(fields.get("WARC-Refers-To"))))
-                yield pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-                                   ).astype({"page_id": "Int64", "refers_to": "Int64"})
+                yield pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
-    return index.repartition(parts).mapInPandas(
-        read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    records = index.repartition(parts).mapInPandas(
+        read, "page_id string, payload_bytes long, payload_digest string, record_type string, refers_to string")
+    return records.withColumns({name: F.col(name).cast("long") for name in ("page_id", "refers_to")})
