@@ -106,22 +106,34 @@ def gene_header(matrix: DataFrame, check: bool = True) -> DataFrame:
             .select(F.col("pos").cast("int").alias("pos"), "gene_id"))
 
 
+# Usual size of a Parquet row group, which one task reads whatever the splits.
+ROW_GROUP_BYTES = 128 << 20
+
+
+def busy_tasks(rows: DataFrame) -> int:
+    """How many tasks of a scan find rows to read.
+
+    Small files are cut into splits too, but a row group is read by one task and
+    leaves the other splits empty.
+    """
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return min(rows.rdd.getNumPartitions(), max(len(rows.inputFiles()), -(-size // ROW_GROUP_BYTES)))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Spread a scan that would leave most of the session's task slots idle.
 
-    A matrix stored as one large file with one row group is read by a single
-    task; every cell of it would then be melted and joined in that task. Rows
-    are only moved where that makes at least four times as many tasks; a scan
-    of many splits stays as it is and is not shuffled. Call it on plans without
+    A matrix stored as one file with one row group is read by a single task;
+    every cell of it would then be melted and joined in that task. Rows are only
+    moved where that makes at least four times as many tasks; a scan of many row
+    groups stays as it is and is not shuffled. Call it on plans without
     exchanges (a scan with filters and projections), where counting partitions
     runs nothing.
     """
     if rows.isStreaming:
         return rows
     slots = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() * 4 <= slots:
-        return rows.repartition(slots)
-    return rows
+    return rows.repartition(slots) if busy_tasks(rows) * 4 <= slots else rows
 
 
 def melt_text(rows: DataFrame, keep: list[str]) -> DataFrame:
