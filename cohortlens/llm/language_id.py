@@ -7,7 +7,6 @@ travels to every task, where numpy scores whole batches of texts at once.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ ORDERS = (1, 2, 3)
 # Labelled documents learned from, per language, and the longest of them.
 SAMPLE_DOCUMENTS = 1500
 SAMPLE_CHARS = 50_000
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -91,7 +89,7 @@ def score(model: Model, texts: list[str]) -> pd.DataFrame:
         total += np.add.reduceat(model.log_prob[row], starts, axis=0, dtype=np.float64)
     best = total.argmax(axis=1)
     certainty = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
-    lettered = np.array([bool(LETTER.search(text)) for text in texts])
+    lettered = np.array([any(map(str.isalpha, text)) for text in texts])
     return pd.DataFrame({"lang_pred": np.where(lettered, np.array(model.languages, object)[best], "und"),
                          "score": np.where(lettered, certainty, 0.0)})
 
