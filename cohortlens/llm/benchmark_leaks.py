@@ -35,7 +35,9 @@ OVERLAP = 0.8
 BLOCK = 4
 # Items whose index is held by a task at a time; more items take more passes.
 ITEMS_PER_PASS = 4_000
-WORD = re.compile(r"[^\W_]+")
+# Scripts written without spaces: Thai, Lao, Burmese, Khmer, kana and Chinese characters. Each sign is a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+WORD = re.compile(f"[{UNSPACED}]|[^\\W_{UNSPACED}]+")
 ANSWER = re.compile(r"\n\s*(?:answer|a)\s*:", re.IGNORECASE)
 
 
