@@ -34,6 +34,24 @@ GNU_NOTICE = (
 BSD_GRANT = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
     "following conditions are met:")
+ISC_GRANT = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies.")
+UNLICENSE = "This is free and unencumbered software released into the public domain."
+ZLIB_GRANT = (
+    "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+    "liable for any damages arising from the use of this software.")
+BSD_NO_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.")
+# Creative Commons licences by their short and their long names, and what is said after each version.
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+CC_VERSIONS = {"4.0": "International", "3.0": "Unported"}
+SPDX_NAMES = ["MIT", "Apache-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "LGPL-2.1-only",
+              "LGPL-2.1-or-later", "LGPL-3.0-only", "AGPL-3.0-only", "AGPL-3.0-or-later", "BSD-2-Clause", "BSD-3-Clause", "ISC",
+              "MPL-2.0", "Zlib", "Unlicense", "CC0-1.0"]
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -50,14 +68,20 @@ TEMPLATES = [
     ("LGPL-2.1", GNU_NOTICE.format("library", "Lesser General", "2.1")),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("AGPL-3.0", GNU_NOTICE.format("program", "Affero General", "3")),
+    *[(f"{name}-{version}", f"under the GNU {name} v{version.removesuffix('.0')}.") for name, version in (
+        ("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0"))],
     ("BSD", "Licensed under the BSD License."),
     ("BSD", BSD_GRANT),
+    ("BSD-3-Clause", BSD_NO_ENDORSEMENT),
+    ("ISC", ISC_GRANT),
+    ("Unlicense", UNLICENSE),
+    ("Zlib", ZLIB_GRANT),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    *[(f"CC-{kind}-{version}", f"Licensed under CC {kind} {version}.") for kind in CREATIVE_COMMONS for version in CC_VERSIONS],
+    *[(f"CC-{kind}-{version}", f"This work is licensed under a Creative Commons {name} {version} {place} License.")
+      for kind, name in CREATIVE_COMMONS.items() for version, place in CC_VERSIONS.items()],
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
+    *[(re.sub("-only|-or-later", "", name), f"SPDX-License-Identifier: {name}") for name in SPDX_NAMES],
     ("all-rights-reserved", "All rights reserved."),
 ]
 THRESHOLD = 0.8
