@@ -18,14 +18,29 @@ SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 10
 MAX_REPEATED_SHARE = 0.2
 MAX_LOST_SHARE = 0.3
+# Symbols where prose, headings, prices and code have them: before a heading, at a number, between words.
+USUAL_SYMBOLS = r"^\s*[#>*]+\s|[$#]\d|\d\s?%|\w&\w|\s&{1,2}\s|\s\|\|\s|\s[<>]\s|\*\*?\w[^*]*\*\*?"
 # Shares of a line's characters.
 MAX_SYMBOL_SHARE = 0.05
 MAX_SHOUTED_SHARE = 0.05
 # A notice is a sentence or two around its phrases; longer lines merely mention them.
 MIN_NOTICE_SHARE = 0.1
 
-# Lines that are nothing but a menu entry, and phrases that only notices hold.
-NAVIGATION = r"(?i)^\W*(home|menu|login|log in|sign in|sign up|search|next|previous|back to top|skip to content|read more|click here|share this|site map)\W*$"
+# Lines that are nothing but a menu entry or a button.
+ENTRIES = ["home", "menu", "login", "log in", "sign in", "sign up", "search", "next", "previous", "back to top", "skip to content", "read more",
+           "click here", "share this", "site map", "accept all cookies", "accept cookies", "reject all", "cookie settings", "all rights reserved",
+           "share on facebook", "share on twitter", "share on linkedin", "impressum", "datenschutz", "datenschutzerklärung", "startseite",
+           "alle cookies akzeptieren", "weiterlesen", "mehr lesen", "anmelden", "accueil", "mentions légales", "lire la suite", "se connecter",
+           "tout accepter", "politique de confidentialité", "plan du site", "inicio", "aviso legal", "leer más", "iniciar sesión",
+           "aceptar todas las cookies", "política de privacidad", "mapa del sitio"]
+# Words that are a menu where three or more stand together and nothing else does.
+MENU_WORDS = ["home", "about", "us", "contact", "products", "services", "news", "blog", "faq", "help", "support", "shop", "cart", "account", "login",
+              "register", "search", "careers", "privacy", "terms", "sitemap", "startseite", "über", "uns", "kontakt", "produkte", "aktuelles",
+              "hilfe", "warenkorb", "accueil", "propos", "produits", "actualités", "aide", "panier", "inicio", "nosotros", "contacto",
+              "productos", "noticias", "ayuda", "carrito"]
+NAVIGATION = rf"(?iu)^[^\p{{L}}]*({'|'.join(ENTRIES)})[^\p{{L}}]*$"
+MENU = rf"(?iu)^[^\p{{L}}]*(({'|'.join(MENU_WORDS)})([^\p{{L}}]+|$)){{3,}}$"
+# Phrases that only notices hold.
 BOILERPLATE = ["cookie policy", "privacy policy", "terms of use", "terms of service", "enable javascript",
                "subscribe to our newsletter", "lorem ipsum"]
 # How placeholder text begins, of any length.
@@ -79,11 +94,12 @@ def is_notice(low: Column) -> Column:
 def line_passes(line: Column) -> Column:
     """Whether a line stays: its punctuation is that of prose, and it is neither navigation nor boilerplate."""
     size = F.length(line)
-    symbols = F.regexp_count(line, F.lit(SYMBOLS))
+    stray = F.regexp_count(F.regexp_replace(line, USUAL_SYMBOLS, " "), F.lit(SYMBOLS))
+    symbols = F.when(line.rlike(SYMBOLS), stray).otherwise(0)
     shouted = size - F.length(F.replace(line, F.lit("!!"), F.lit("")))
     notice = let(F.lower(line), is_notice)
-    return ((symbols <= size * MAX_SYMBOL_SHARE) & (shouted <= size * MAX_SHOUTED_SHARE)
-            & ~((size <= 40) & line.rlike(NAVIGATION)) & ~notice)
+    return (((symbols < 2) | (symbols <= size * MAX_SYMBOL_SHARE)) & (shouted <= size * MAX_SHOUTED_SHARE)
+            & ~((size <= 80) & (line.rlike(NAVIGATION) | line.rlike(MENU))) & ~notice)
 
 
 def judge(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
