@@ -154,7 +154,7 @@ def keep_one_of_each(docs: DataFrame, words: int = 3, radius: int = 2) -> DataFr
                 F.monotonically_increasing_id().alias("row")).write.parquet(path)
     rows = spark.read.parquet(path)
     order = F.struct(F.col("own.doc_id").isNull().alias("unnamed"), F.col("own.doc_id").alias("doc_id"), "row")
-    keyed = rows.select("fp", "row", order.alias("order")).join(group_fingerprints(rows, radius), "fp")
-    first = keyed.groupBy("group").agg(F.min("order").alias("first"), F.count("*").alias("members")).where("members > 1")
-    repeats = keyed.join(first, "group").where(F.col("row") != F.col("first.row")).select("row")
-    return rows.join(repeats, "row", "left_anti").select("own.*")
+    # One row for each fingerprint comes first, so copies never meet in one task.
+    firsts = rows.groupBy("fp").agg(F.min(order).alias("first")).join(group_fingerprints(rows, radius), "fp")
+    kept = firsts.groupBy("group").agg(F.min("first").alias("first")).select(F.col("first.row").alias("row"))
+    return rows.join(kept, "row", "left_semi").select("own.*")
