@@ -10,6 +10,8 @@ copy count seen for a key, so merging the same input twice changes nothing.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from ..operators import features, scoring, trees
 from ..operators.joins import join_lookup
 from ..session import work_dir
 from ..sources import matrix
-from ..streaming import sinks
+from ..streaming import partials
 from .study import Study
 
 CONTENT_KEY = ["sample_id", "received_at", "fp_a", "fp_b"]
@@ -63,15 +65,6 @@ def count_copies(scored: DataFrame) -> DataFrame:
                                             F.max("prediction").alias("prediction"))
 
 
-def merge_history(spark: SparkSession, table: str, scored: DataFrame, version: int) -> None:
-    """Add ``scored`` to the history as ``version``, one row per content key.
-
-    A key seen again keeps its largest copy count; its margin and prediction
-    are the same in every run, since they depend only on the content.
-    """
-    sinks.add(spark, table, scored, version, merge_contents)
-
-
 def merge_contents(rows: DataFrame, copies=F.max) -> DataFrame:
     """One row per content key of several histories.
 
@@ -109,8 +102,6 @@ def merge_predictions(spark: SparkSession, data_dir: str, model_name: str = "gbt
     scorer = SubmissionScorer(study, model_name)
     scored = scorer.score(scorer.identify(submissions(study.unlabelled)))
     table = target or work_dir(spark, "merge_predictions")
-    versions = sinks.committed_versions(spark, table)
-    version = (versions[-1] + 1) if versions else 0
-    merge_history(spark, table, scored, version)
-    history = sinks.read(spark, table, HISTORY_SCHEMA, merge_contents)
-    return current_predictions(history)
+    # A key seen again keeps its largest copy count; its margin and prediction depend only on the content.
+    partials.write(scored, table, uuid4().hex, merge_contents)
+    return current_predictions(partials.read(spark, table, HISTORY_SCHEMA, merge_contents))

@@ -2,7 +2,7 @@
 
 Each job reads its matrix as a file stream (new Parquet files landing in a
 folder), keeps its progress in a checkpoint under the session's shared folder
-and writes results to a keyed table (see ``sinks``). Static inputs (catalog,
+and writes results to a keyed table (see ``partials``). Static inputs (catalog,
 feature lists, saved models and the matrix header) are read once when the query
 starts; a header row that arrives later and differs stops it. ``run_*`` functions start a query; the job functions
 run it until all available input is processed (``availableNow``) and return the
@@ -23,7 +23,7 @@ from ..plans.predictions import HISTORY_SCHEMA, SubmissionScorer, current_predic
 from ..plans.study import Study
 from ..session import table_path, work_dir
 from ..sources import matrix
-from . import sinks
+from . import partials
 
 SCORES_SCHEMA = "sample_id string, cluster_id bigint, score double, lo int, hi int"
 
@@ -41,8 +41,9 @@ def _stream_of(study: Study, name: str, folder: str | None, pattern: str | None)
     if folder is None:
         # A table is one file, or a folder of part files.
         path = table_path(study.data_dir, name)
-        fs, hadoop_path = sinks.file_system(study.spark, path)
-        if fs.getFileStatus(hadoop_path).isDirectory():
+        hadoop_path = study.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        files = hadoop_path.getFileSystem(study.spark.sparkContext._jsc.hadoopConfiguration())
+        if files.getFileStatus(hadoop_path).isDirectory():
             return read_stream(study.spark, path, "*.parquet", schema)
         return read_stream(study.spark, study.data_dir, f"{name}.parquet", schema)
     return read_stream(study.spark, folder, pattern or "*.parquet", schema)
@@ -90,10 +91,10 @@ def stream_arrival_counts(spark: SparkSession, data_dir: str, out_dir: str | Non
     def process(batch: DataFrame, batch_id: int) -> None:
         arrived = submissions(batch).select(
             utc_day(spark, F.col("received_at")).alias("day"), "sample_id", F.lit(1).cast("bigint").alias("rows"))
-        sinks.add(spark, table, arrived, batch_id, total)
+        partials.write(arrived, table, batch_id, total)
 
     _run(stream, study.unlabelled_header, checkpoint, process)
-    per_sample = sinks.read(spark, table, "day date, sample_id string, rows bigint", total)
+    per_sample = partials.read(spark, table, "day date, sample_id string, rows bigint", total)
     return per_sample.groupBy("day").agg(F.sum("rows").cast("bigint").alias("rows"),
                                          F.count(F.lit(1)).alias("samples"))
 
@@ -146,14 +147,14 @@ def stream_classify_arrivals(spark: SparkSession, data_dir: str, model_name: str
     scorer = SubmissionScorer(study, model_name)
     checkpoint, table = _locations(spark, "stream_classify_arrivals", out_dir)
     stream = _stream_of(study, "expr_unlabelled", folder, pattern)
-    newest = sinks.newest("sample_id", ["received_at", "margin"])
+    newest = partials.newest("sample_id", ["received_at", "margin"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         scored = scorer.score(scorer.identify(submissions(batch)))
-        sinks.add(spark, table, scored.select("sample_id", "received_at", "margin", "prediction"), batch_id, newest)
+        partials.write(scored.select("sample_id", "received_at", "margin", "prediction"), table, batch_id, newest)
 
     _run(stream, study.unlabelled_header, checkpoint, process)
-    return sinks.read(spark, table, "sample_id string, received_at timestamp, margin double, prediction double", newest)
+    return partials.read(spark, table, "sample_id string, received_at timestamp, margin double, prediction double", newest)
 
 
 def stream_merge_predictions(spark: SparkSession, data_dir: str, model_name: str = "gbt_top20_10i",
@@ -170,10 +171,10 @@ def stream_merge_predictions(spark: SparkSession, data_dir: str, model_name: str
     merge = partial(merge_contents, copies=F.sum)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        sinks.add(spark, table, scorer.score(scorer.identify(submissions(batch))), batch_id, merge)
+        partials.write(scorer.score(scorer.identify(submissions(batch))), table, batch_id, merge)
 
     _run(_stream_of(study, "expr_unlabelled", folder, pattern), study.unlabelled_header, checkpoint, process)
-    return current_predictions(sinks.read(spark, table, HISTORY_SCHEMA, merge))
+    return current_predictions(partials.read(spark, table, HISTORY_SCHEMA, merge))
 
 
 # ------------------------------------------------------------ cluster moments
@@ -199,7 +200,7 @@ def _sample_cluster_table(study: Study, table: str, checkpoint: str, folder: str
         bounds = rows.groupBy("sample_id").agg(F.min("label").alias("lo"), F.max("label").alias("hi")) \
             .select("sample_id", F.lit(None).cast("bigint").alias("cluster_id"),
                     F.lit(None).cast("double").alias("score"), "lo", "hi")
-        sinks.add(spark, table, sums.unionByName(bounds), batch_id, merge_scores)
+        partials.write(sums.unionByName(bounds), table, batch_id, merge_scores)
         if after_batch is not None:
             after_batch(batch_id)
 
@@ -227,7 +228,7 @@ def stream_cluster_moments(spark: SparkSession, data_dir: str, out_dir: str | No
     study.labelled_check
     checkpoint, table = _locations(spark, "stream_cluster_moments", out_dir)
     _sample_cluster_table(study, table, checkpoint, folder, pattern)
-    state = sinks.read(spark, table, SCORES_SCHEMA, merge_scores)
+    state = partials.read(spark, table, SCORES_SCHEMA, merge_scores)
     return stats.cohort_cluster_stats(scores_from_table(state))
 
 
@@ -240,11 +241,11 @@ def stream_rank_clusters(spark: SparkSession, data_dir: str, k: int = 20, out_di
     checkpoint, table = f"{base}/checkpoint", f"{base}/table"
 
     def rewrite_ranking(batch_id: int) -> None:
-        state = sinks.read(spark, table, SCORES_SCHEMA, merge_scores)
+        state = partials.read(spark, table, SCORES_SCHEMA, merge_scores)
         ranking = stats.top_k_clusters(stats.cluster_t_scores(scores_from_table(state)), k)
         ranking.write.mode("overwrite").parquet(f"{base}/ranking")
 
     _sample_cluster_table(study, table, checkpoint, folder, pattern, rewrite_ranking)
-    state = sinks.read(spark, table, SCORES_SCHEMA, merge_scores)
+    state = partials.read(spark, table, SCORES_SCHEMA, merge_scores)
     return stats.top_k_clusters(stats.cluster_t_scores(scores_from_table(state)), k)
 

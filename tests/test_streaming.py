@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.plans import predictions, ranking
-from cohortlens.streaming import jobs, sinks
+from cohortlens.streaming import jobs, partials
 
 
 def _split(spark, src: str, folder: str, n: int, order: str) -> list[str]:
@@ -159,14 +159,10 @@ def test_arriving_header_of_another_order_stops_the_stream(spark, sf001, scratch
         jobs.stream_arrival_counts(spark, sf001, out_dir=f"{scratch}/job", folder=f"{scratch}/landing")
 
 
-def test_segments_stay_few_and_are_never_rewritten(spark, scratch):
+def test_a_batch_that_runs_again_doubles_nothing(spark, scratch):
     total = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
-    written = {}
-    for version in range(11):
-        sinks.add(spark, f"{scratch}/t", spark.createDataFrame([(version % 3, 1)], "k int, n bigint"), version, total)
-        files = {v: sorted(os.listdir(f"{scratch}/t/v={v}")) for v in range(version + 1)}
-        assert all(files[v] == names for v, names in written.items())
-        written = files
-    sinks.add(spark, f"{scratch}/t", spark.createDataFrame([(1, 1)], "k int, n bigint"), 10, total)  # the batch again
-    assert sinks.segments(list(range(11)), -1, 11) == [10, 9, 7]
-    assert {r.k: r.n for r in sinks.read(spark, f"{scratch}/t", "k int, n bigint", total).collect()} == {0: 4, 1: 4, 2: 3}
+    read = lambda: {r.k: r.n for r in partials.read(spark, f"{scratch}/t", "k int, n bigint", total).collect()}
+    assert read() == {}
+    for batch in [*range(11), 10, 4]:
+        partials.write(spark.createDataFrame([(batch % 3, 1)], "k int, n bigint"), f"{scratch}/t", batch, total)
+    assert read() == {0: 4, 1: 4, 2: 3}
