@@ -11,9 +11,10 @@ fills its sketch. Two sets agree in a bin as often as their similarity says,
 with the spread of independent draws. Bins are joined to bands; of the sets that
 agree in a band, those whose sketches are close enough are compared in full.
 
-A band that many sets share is not compared pair by pair. First each set is held
-against one other set, the same for most of its likes, which joins most near
-copies. Then only sets outside a band's largest group are held against the band.
+First each set is held against one other set, the same for most of its likes,
+which joins most near copies. Then only sets outside a band's largest group are
+held against the band. Sets that meet in bands of many are compared in blocks,
+which return the links that connect them instead of all linked pairs.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.simhash_groups import components
@@ -41,6 +43,12 @@ BINS = BANDS * BAND_BINS
 # do, so linked sets differ in 38 of 384 on average, and in over 80 once in 300 million times.
 DIFFERENT = 80
 EMPTY = np.uint64(2 ** 64 - 1)
+# Sets in a band that are compared pair by pair; more of them are compared in blocks.
+PAIRED = 32
+# Sets and elements on each side of a block, on average.
+BLOCK_ROWS, BLOCK_ELEMENTS = 512, 1_000_000
+# Elements that are counted at once in a block.
+COLUMNS = 4096
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -124,6 +132,74 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(100 * common >= SHARE * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
 
 
+def share_matrix(asking: pa.Table, others: pa.Table) -> np.ndarray:
+    """Whether the set of each row of ``asking`` shares enough with that of each row of ``others``."""
+    sides = []
+    for table in (asking, others):
+        lists = table.column("shingles").combine_chunks()
+        sizes = np.diff(lists.offsets.to_numpy())
+        sides.append((lists.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes), sizes))
+    both = np.intersect1d(sides[0][0], sides[1][0])
+    common = np.zeros((len(asking), len(others)), np.float32)
+    places = []
+    for elements, owner, _ in sides:
+        held = np.isin(elements, both)
+        place = np.searchsorted(both, elements[held])
+        order = np.argsort(place, kind="stable")
+        places.append((place[order], owner[held][order]))
+    for first in range(0, len(both), COLUMNS):
+        marks = []
+        for (place, owner), count in zip(places, common.shape):
+            low, high = np.searchsorted(place, [first, first + COLUMNS])
+            marks.append(np.zeros((count, COLUMNS), np.float32))
+            marks[-1][owner[low:high], place[low:high] - first] = 1
+        common += marks[0] @ marks[1].T
+    return 100 * common >= SHARE * (sides[0][2][:, None] + sides[1][2] - common)
+
+
+def link_block(table: pa.Table) -> pa.Table:
+    """Links (a, b) that connect the linked rows of one block, at most one for each row."""
+    asks = table.column("asks")
+    asking, others = table.filter(asks), table.filter(pc.invert(asks))
+    a, b = asking.column("row").to_numpy(), others.column("row").to_numpy()
+    least_a, least_b = a, b
+    if len(a) and len(b):
+        linked, none = share_matrix(asking, others), np.iinfo(np.int64).max
+        while True:
+            next_a = np.minimum(least_a, np.where(linked, least_b, none).min(axis=1))
+            next_b = np.minimum(least_b, np.where(linked, next_a[:, None], none).min(axis=0))
+            if (next_a == least_a).all() and (next_b == least_b).all():
+                break
+            least_a, least_b = next_a, next_b
+    rows, least = np.concatenate([a, b]), np.concatenate([least_a, least_b])
+    return pa.table({"a": rows[rows != least], "b": least[rows != least]})
+
+
+def family_links(crowded: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) among the rows of ``crowded`` (band, row, n, of) that lie in different groups ``of``.
+
+    Rows that meet in a crowded band, directly or through others, are a family.
+    All its rows outside its largest group are held against the whole family, in
+    blocks of bounded size, and a block returns no more links than it has rows.
+    """
+    firsts = crowded.groupBy("band").agg(F.min("row").alias("b"))
+    family = components(crowded.join(firsts, "band").select(F.col("row").alias("a"), "b").distinct())
+    rows = materialize(crowded.select("row", "n", "of").distinct().join(family.withColumnRenamed("node", "row"), "row"))
+    groups = rows.groupBy("component", "of").agg(F.count("*").alias("members"), F.sum("n").alias("elements"))
+    blocks = F.greatest(F.ceil(F.sum("members") / BLOCK_ROWS), F.ceil(F.sum("elements") / BLOCK_ELEMENTS))
+    plan = groups.groupBy("component").agg(F.max(F.struct("members", "of"))["of"].alias("main"), blocks.cast("int").alias("blocks"))
+    dealt = (rows.join(plan, "component").select("component", "row", "blocks", (F.col("of") != F.col("main")).alias("outside"))
+             .withColumn("own", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    asking = dealt.where("outside").select("component", "row", F.lit(True).alias("asks"), F.col("own").alias("i"), F.explode(every).alias("j"))
+    # Two rows outside the largest group meet once.
+    upto = F.when(F.col("outside"), F.sequence(F.lit(0), F.col("own"))).otherwise(every)
+    others = dealt.select("component", "row", F.lit(False).alias("asks"), F.explode(upto).alias("i"), F.col("own").alias("j"))
+    needed = join_lookup(sets.select("row", "shingles"), rows.select("row"), "row", "left_semi")
+    return (asking.unionByName(others).join(needed, "row").groupBy("component", "i", "j")
+            .applyInArrow(link_block, "a long, b long"))
+
+
 def set_links(sets: DataFrame) -> DataFrame:
     """``node`` and ``component`` of the linked ones among different sets (row, n_shingles, bands, bits, shingles)."""
     banded = sets.select("row", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
@@ -134,32 +210,25 @@ def set_links(sets: DataFrame) -> DataFrame:
     leads = held.join(known, "row").groupBy("band").agg(F.max(F.struct("met", "row")).alias("lead"))
     pairs = (held.join(leads, "band").groupBy(F.col("row").alias("a")).agg(F.max("lead").alias("lead"))
              .select("a", F.col("lead.row").alias("b")).where("a <> b"))
-    # A set of another size cannot share enough.
-    fits = lambda n, m: 100 * F.least(n, m) >= SHARE * F.greatest(n, m)
     links = materialize(compare(pairs, sets))
-    held, tried = held.drop("members"), 16
-    while True:
-        known = components(links)
-        # Only bands that still hold several groups are looked at again.
-        grouped = held.join(known, F.col("row") == F.col("node"), "left").select(
-            "band", "row", "n", F.coalesce("component", "row").alias("of"))
-        several = grouped.groupBy("band").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low < high").select("band")
-        mixed = materialize(grouped.join(several, "band", "left_semi"))
-        largest = (mixed.groupBy("band", "of").agg(F.count("*").alias("members"))
-                   .groupBy("band").agg(F.max(F.struct("members", "of")).alias("largest"), F.sum("members").alias("all")))
-        place = F.row_number().over(Window.partitionBy("band").orderBy("row"))
-        outside = (mixed.join(largest.select("band", F.col("largest.of").alias("main")), "band").where("of <> main")
-                   .withColumn("place", place).where(F.col("place") <= tried)
-                   .select("band", F.col("row").alias("b"), F.col("n").alias("m"), F.col("of").alias("other")))
-        pairs = (mixed.join(outside, "band").where((F.col("of") != F.col("other")) & fits(F.col("n"), F.col("m")))
-                 .select(F.greatest("row", "b").alias("a"), F.least("row", "b").alias("b")).distinct())
-        found = materialize(compare(pairs, sets))
-        left = largest.where(F.col("all") - F.col("largest.members") > tried).select("band")
-        more, found_any = left.limit(1).count(), found.limit(1).count()
-        links = links.unionByName(found) if found_any else links
-        if not more:
-            return components(links) if found_any else known
-        held, tried = mixed.drop("of").join(left, "band", "left_semi"), tried * 16
+    # Only bands that still hold several groups are looked at again.
+    grouped = held.join(components(links), F.col("row") == F.col("node"), "left").select(
+        "band", "row", "n", F.coalesce("component", "row").alias("of"))
+    largest = (grouped.groupBy("band", "of").agg(F.count("*").alias("members")).groupBy("band")
+               .agg(F.max(F.struct("members", "of"))["of"].alias("main"), F.sum("members").alias("all"), F.count("*").alias("groups"))
+               .where("groups > 1").drop("groups"))
+    mixed = materialize(grouped.join(largest, "band"))
+    few = mixed.where(F.col("all") <= PAIRED)
+    outside = few.where("of <> main").select("band", F.col("row").alias("b"), F.col("n").alias("m"), F.col("of").alias("other"))
+    # A set of another size cannot share enough.
+    fits = 100 * F.least("n", "m") >= SHARE * F.greatest("n", "m")
+    pairs = (few.join(outside, "band").where((F.col("of") != F.col("other")) & fits)
+             .select(F.greatest("row", "b").alias("a"), F.least("row", "b").alias("b")).distinct())
+    links = links.unionByName(compare(pairs, sets))
+    crowded = mixed.where(F.col("all") > PAIRED).select("band", "row", "n", "of")
+    if crowded.limit(1).count():
+        links = links.unionByName(family_links(crowded, sets))
+    return components(links)
 
 
 def group_documents(docs: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from cohortlens.llm import word_pair_groups
 from cohortlens.llm.word_pair_groups import group_documents
 
 
@@ -47,3 +48,24 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     key = lambda r: tuple(str(x) for x in r)
     assert sorted(map(tuple, rows), key=key) == sorted([(3, 2, 3, True), (3, 2, 3, True), (None, 2, 3, False), (None, 1, None, True), (None, 0, None, True)], key=key)
     assert group_documents(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_blocks_connect_what_all_pairs_connect(spark, monkeypatch):
+    monkeypatch.setattr(word_pair_groups, "BLOCK_ROWS", 16)
+    rng = random.Random(5)
+    sets = {row: sorted({(x if rng.random() > 0.1 else rng.randrange(100, 130)) for x in range(40)}) for row in range(1, 81)}
+    group = {row: 1 if row < 30 else row for row in sets}
+    crowded = spark.createDataFrame([(7, row, len(s), group[row]) for row, s in sets.items()], "band long, row long, n long, of long")
+    held = spark.createDataFrame([*sets.items()], "row long, shingles array<long>")
+    found = {tuple(r) for r in word_pair_groups.family_links(crowded, held).collect()}
+
+    def joined(pairs):
+        label = dict(group)
+        for a, b in pairs:
+            low, high = sorted((label[a], label[b]))
+            label = {row: low if g == high else g for row, g in label.items()}
+        return label
+
+    close = lambda a, b: 100 * len({*sets[a]} & {*sets[b]}) >= 80 * len({*sets[a]} | {*sets[b]})
+    want = joined((a, b) for a in sets for b in sets if a < b and close(a, b))
+    assert joined(found) == want and 1 < len({*want.values()}) < 52
