@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import CASE, md5_fold
 from ..operators import boosting, features, scoring, stats, trees
+from ..operators.calibration import with_probability
 from ..operators.joins import join_lookup
 from ..session import work_dir
 from ..sources import libsvm, matrix, model_folders
@@ -119,6 +120,12 @@ def classify_samples(spark: SparkSession, data_dir: str, model_name: str = "gbt_
     return predictions
 
 
+def classify_with_probability(spark: SparkSession, data_dir: str, model_name: str = "gbt_top20_10i") -> DataFrame:
+    """Diagnose unlabelled samples with a probability of disease, learned from how known patients scored."""
+    study = Study(spark, data_dir)
+    return with_probability(classify(study, model_name), labelled_predictions(study, model_name))
+
+
 def margins_unlabelled_given_model(spark: SparkSession, data_dir: str,
                                    model_name: str = "gbt_top20_10i") -> DataFrame:
     """Margin distribution of a saved model's unlabelled predictions, per predicted class."""

@@ -17,13 +17,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import COHORT_CODES, is_value
-from ..operators import scoring, stats
+from ..functions.columns import COHORT_CODES, HEADER_ID, is_value
+from ..operators import scoring, stats, trees
 from ..plans.predictions import HISTORY_SCHEMA, SubmissionScorer, current_predictions, merge_contents, submissions
 from ..plans.study import Study
 from ..session import table_path, work_dir
 from ..sources import matrix
-from . import partials
+from . import expiry, partials
 
 SCORES_SCHEMA = "sample_id string, cluster_id bigint, score double, lo int, hi int"
 
@@ -177,6 +177,30 @@ def stream_merge_predictions(spark: SparkSession, data_dir: str, model_name: str
     return current_predictions(partials.read(spark, table, HISTORY_SCHEMA, merge))
 
 
+def stream_expire_predictions(spark: SparkSession, data_dir: str, model_name: str = "gbt_top20_10i",
+                              out_dir: str | None = None, folder: str | None = None,
+                              pattern: str | None = None) -> DataFrame:
+    """Current predictions per sample, without those whose submission is more than 90 days older than the latest one.
+
+    A forgotten sample leaves the stream's state and is current again when it is
+    sent again. Late submissions replace nothing newer.
+    """
+    study = Study(spark, data_dir)
+    scorer = SubmissionScorer(study, model_name)
+    checkpoint, _ = _locations(spark, "stream_expire_predictions", out_dir)
+    header = matrix.header_rows(study.unlabelled).select(F.xxhash64("vals").alias("print")).first()["print"]
+    stream = _stream_of(study, "expr_unlabelled", folder, pattern)
+    other = (F.col("sample_id") == HEADER_ID) & (F.xxhash64("vals") != F.lit(header))
+    checked = stream.where(F.when(other, F.raise_error(F.lit("a header row has arrived that differs from the matrix's header")).cast("boolean"))
+                           .otherwise(F.lit(True)))
+    scored = trees.score(expiry.row_features(submissions(checked), scorer.pos_map, scorer.index), scorer.ensemble)
+    own = [F.when(F.col("features").isNotNull(), F.col(name)).alias(name) for name in ("margin", "prediction")]
+    query = (expiry.keep_current(scored.select("sample_id", "received_at", *own)).writeStream.format("noop").outputMode("update")
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return expiry.current(spark, checkpoint)
+
+
 # ------------------------------------------------------------ cluster moments
 
 def _sample_cluster_table(study: Study, table: str, checkpoint: str, folder: str | None,
