@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.texts import text_column
+from cohortlens.session import materialize
 
 WIDTH = 5
 OVERLAP = 0.8
@@ -232,7 +233,8 @@ def with_leaks(docs: DataFrame, items: DataFrame, name: str = "leaks") -> DataFr
     """``docs`` with an array column ``name`` of (item_id, question_overlap, answer_overlap).
 
     Items are read to the driver ITEMS_PER_PASS at a time and each such index
-    passes over the documents. Null and empty texts and items match nothing;
+    passes over the documents. The result of a pass is written before the next
+    one starts, so a task holds one index at a time. Null and empty texts and items match nothing;
     rows with a null item_id are passed over.
     """
     spark = docs.sparkSession
@@ -248,6 +250,9 @@ def with_leaks(docs: DataFrame, items: DataFrame, name: str = "leaks") -> DataFr
             return lambda texts: pd.DataFrame({"leaks": index.value.search(texts)})
 
         result = result.withColumn(name, F.concat(name, text_column(make, schema)("text")["leaks"]))
+        if number < passes - 1:
+            result = materialize(result)
+            index.unpersist()
     return result
 
 
