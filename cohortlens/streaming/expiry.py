@@ -52,7 +52,8 @@ def remember(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> I
         return
     seen, *best = state.get if state.exists else (None, None, None, None)
     for frame in frames:
-        seen = max(int(frame["received"].max()), seen or 0) if seen is not None else int(frame["received"].max())
+        latest = int(frame["received"].max())
+        seen = latest if seen is None else max(seen, latest)
         scored = frame[frame["margin"].notna()]
         if len(scored):
             row = scored.sort_values(["received", "margin"]).iloc[-1]
