@@ -59,9 +59,15 @@ def remember(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> I
             row = scored.sort_values(["received", "margin"]).iloc[-1]
             newest = [int(row["received"]), float(row["margin"]), float(row["prediction"])]
             best = newest if best[0] is None else max(best, newest)
+    # The watermark lies KEPT_DAYS and a millisecond behind the clock. Rows may still
+    # arrive that it passed since the last batch; no timer can be set for them.
+    end = seen // 1000 + 1
+    if end <= state.getCurrentWatermarkMs():
+        if state.exists:
+            state.remove()
+        return
     state.update((seen, *best))
-    # The watermark lies KEPT_DAYS and a millisecond behind the clock.
-    state.setTimeoutTimestamp(seen // 1000 + 1)
+    state.setTimeoutTimestamp(end)
     yield pd.DataFrame({"sample_id": [key[0]]})
 
 

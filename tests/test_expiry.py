@@ -52,3 +52,14 @@ def test_old_samples_leave_the_state(spark, sf001):
     again.withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 365 DAYS")).write.mode("append").parquet(f"{scratch}/arrivals")
     assert run() == 1
     assert spark.read.format("statestore").load(f"{scratch}/out/checkpoint").count() == 1
+
+
+def test_old_rows_may_arrive_in_any_batch(spark, data_root):
+    """More files than one batch reads, in an order that has nothing to do with their receipt."""
+    sf01 = os.path.join(data_root, "sf0.1")
+    want, _ = expected(spark, sf01)
+    scratch = tempfile.mkdtemp(prefix="cohortlens-expiry-")
+    order = F.xxhash64("sample_id", "received_at")
+    spark.read.parquet(f"{sf01}/expr_unlabelled.parquet").repartitionByRange(40, order).write.parquet(f"{scratch}/arrivals")
+    got = stream_expire_predictions(spark, sf01, out_dir=f"{scratch}/out", folder=f"{scratch}/arrivals").collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
