@@ -110,8 +110,8 @@ def decode(ids: list[int], model: bytes) -> str:
     return load(model).processor.decode(ids)
 
 
-def encode_documents(docs: DataFrame, model: bytes | None = None, keep: list[str] | None = None, decoding: bool = True) -> DataFrame:
-    """``keep`` columns (default: all) with ``ids`` (array of int) and, if ``decoding``, ``decoded`` per document.
+def encode_documents(docs: DataFrame, model: bytes | None = None, keep: list[str] | None = None) -> DataFrame:
+    """``keep`` columns (default: all) with ``ids`` (array of int) and ``decoded``, the text they decode to, per document.
 
     A null or empty text has no ids and decodes to an empty text. Repeated rows
     stay repeated.
@@ -121,11 +121,10 @@ def encode_documents(docs: DataFrame, model: bytes | None = None, keep: list[str
     def make():
         def work(texts: list[str]) -> pd.DataFrame:
             ids = [encode(text, model) for text in texts]
-            return pd.DataFrame({"ids": ids} | ({"decoded": [decode(i, model) for i in ids]} if decoding else {}))
+            return pd.DataFrame({"ids": ids, "decoded": [decode(i, model) for i in ids]})
         return work
 
-    schema = "ids array<int>" + ", decoded string" * decoding
-    return with_struct(docs, text_column(make, schema)("text"), keep or docs.columns)
+    return with_struct(docs, text_column(make, "ids array<int>, decoded string")("text"), keep or docs.columns)
 
 
 def encoding_digests(docs: DataFrame, model: bytes | None = None, keep: list[str] | None = None) -> DataFrame:
