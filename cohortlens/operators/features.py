@@ -20,8 +20,8 @@ def with_width(index: DataFrame) -> DataFrame:
     return index.withColumn("k", F.count(F.lit(1)).over(Window.partitionBy()))
 
 
-def feature_vectors(scores: DataFrame, index: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys..., features array<double>) for every key with a score in a listed cluster.
+def feature_vectors(scores: DataFrame, index: DataFrame, keys: list[str], missing: float | None = 0.0) -> DataFrame:
+    """(keys..., features array<double>) for every key with a score in a listed cluster, ``missing`` where it has none.
 
     ``scores`` has keys, cluster_id and score (one row per key and cluster);
     ``index`` has cluster_id and idx.
@@ -31,10 +31,17 @@ def feature_vectors(scores: DataFrame, index: DataFrame, keys: list[str]) -> Dat
         F.map_from_entries(F.collect_list(F.struct("idx", "score"))).alias("m"),
         F.max("k").alias("k"))
     features = F.transform(F.sequence(F.lit(1), F.col("k")),
-                           lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit(0.0)))
+                           lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit(missing)))
     return gathered.select(*keys, features.alias("features"))
 
 
+def chosen_features(vectors: DataFrame, places: list[int]) -> DataFrame:
+    """``vectors`` with only the ``places`` (from 0) of their features, 0.0 for null; rows without a value there go."""
+    chosen = F.transform(F.array(*map(F.lit, places)).cast("array<int>"), lambda place: F.get(F.col("features"), place))
+    held = vectors.withColumn("features", chosen).where(F.exists("features", lambda x: x.isNotNull()))
+    return held.withColumn("features", F.transform("features", lambda x: F.coalesce(x, F.lit(0.0))))
+
+
 def sparse_layout(scores: DataFrame, ids: DataFrame, keys: list[str]) -> DataFrame:
     """(keys..., indices, values): each key's scored clusters numbered 1..n by id.
 
