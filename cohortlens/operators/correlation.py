@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +31,10 @@ def correlations(scores: DataFrame, ranks: DataFrame) -> DataFrame:
             .select("a", "b", F.when(F.col("varies"), F.col("r")).alias("r")))
 
 
-def keep_distinct(scores: DataFrame, ranking: DataFrame, n: int, limit: float) -> DataFrame:
+def keep_distinct(scores: Callable[[DataFrame], DataFrame], ranking: DataFrame, n: int, limit: float) -> DataFrame:
     """(cluster_id, pick, max_abs_r) of up to ``n`` clusters, going down ``ranking``.
 
+    ``scores`` gives the sample scores of the clusters in a part of the ranking.
     A cluster is passed over if the absolute correlation of its scores with an
     earlier kept one is above ``limit`` (to 9 decimals). ``max_abs_r`` is the
     largest one with those kept before it, null for the first.
@@ -42,7 +45,7 @@ def keep_distinct(scores: DataFrame, ranking: DataFrame, n: int, limit: float) -
         cluster_of = {r["rank"]: r["cluster_id"] for r in block.select("rank", "cluster_id").collect()}
         if max(cluster_of, default=0) < start:
             break
-        known = {(r["a"], r["b"]): abs(r["r"] or 0.0) for r in correlations(scores, block).collect()}
+        known = {(r["a"], r["b"]): abs(r["r"] or 0.0) for r in correlations(scores(block), block).collect()}
         for rank in sorted(cluster_of):
             if rank >= start and len(kept) < n:
                 largest = max((known.get((other, rank), 0.0) for other in kept), default=None)
