@@ -17,15 +17,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import COHORT_CODES, HEADER_ID, is_value
+from ..functions.columns import COHORT_CODES, HEADER_ID, is_value, label_of
 from ..operators import scoring, stats, trees
+from ..operators.joins import join_lookup
 from ..plans.predictions import HISTORY_SCHEMA, SubmissionScorer, current_predictions, merge_contents, submissions
 from ..plans.study import Study
-from ..session import table_path, work_dir
+from ..session import materialize, table_path, work_dir
 from ..sources import matrix
 from . import expiry, partials
 
-SCORES_SCHEMA = "sample_id string, cluster_id bigint, score double, lo int, hi int"
+SCORES_SCHEMA = f"sample_id string, label int, scores {scoring.SCORES}"
 
 
 def read_stream(spark: SparkSession, folder: str, pattern: str, schema, files_per_trigger: int = 16) -> DataFrame:
@@ -203,46 +204,32 @@ def stream_expire_predictions(spark: SparkSession, data_dir: str, model_name: st
 
 # ------------------------------------------------------------ cluster moments
 
-def _sample_cluster_table(study: Study, table: str, checkpoint: str, folder: str | None,
-                          pattern: str | None, after_batch=None) -> None:
-    """Keep per-(sample, cluster) score sums and per-sample label bounds current.
+def _keep_row_scores(study: Study, table: str, checkpoint: str, folder: str | None,
+                     pattern: str | None, after_batch=None) -> None:
+    """Keep the cohort label and the cluster scores of every case or control row that arrives.
 
-    Rows with cluster_id NULL carry only a sample's label bounds, so a sample
-    whose rows turn out to hold both codes is known even where it has no value.
+    A row's scores stay together, so a batch is written as it is read, without a
+    shuffle. A row without any value still tells its sample's label.
     """
-    spark = study.spark
     pos_map = scoring.position_clusters(study.labelled_header, study.membership)
-    label = F.when(F.col("diagnosis").isin("4", "5"), 1).when(F.col("diagnosis") == "1", 0)
     stream = _stream_of(study, "expr_labelled", folder, pattern)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         cohorts = matrix.data_rows(batch).where(F.col("diagnosis").isin(*COHORT_CODES))
-        rows = matrix.spread(cohorts.select("sample_id", label.alias("label"), "vals"))
-        sums = scoring.score_rows(rows, pos_map, ["sample_id"]).select(
-            "sample_id", "cluster_id", "score", F.lit(None).cast("int").alias("lo"),
-            F.lit(None).cast("int").alias("hi"))
-        bounds = rows.groupBy("sample_id").agg(F.min("label").alias("lo"), F.max("label").alias("hi")) \
-            .select("sample_id", F.lit(None).cast("bigint").alias("cluster_id"),
-                    F.lit(None).cast("double").alias("score"), "lo", "hi")
-        partials.write(sums.unionByName(bounds), table, batch_id, merge_scores)
+        rows = matrix.spread(cohorts.select("sample_id", label_of(F.col("diagnosis")).alias("label"), "vals"))
+        partials.write(scoring.row_scores(rows, pos_map, ["sample_id", "label"]), table, batch_id, lambda scored: scored)
         if after_batch is not None:
             after_batch(batch_id)
 
     _run(stream, study.labelled_header, checkpoint, process)
 
 
-def merge_scores(rows: DataFrame) -> DataFrame:
-    """One row per sample and cluster of several score tables."""
-    return rows.groupBy("sample_id", "cluster_id").agg(
-        F.sum("score").alias("score"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-
-
-def scores_from_table(state: DataFrame) -> DataFrame:
-    """(sample_id, label, cluster_id, score) of samples without conflicting codes."""
-    bounds = state.where(F.col("cluster_id").isNull()).select("sample_id", "lo", "hi")
-    clean = bounds.where(F.col("lo") == F.col("hi")).select("sample_id", F.col("lo").alias("label"))
-    return state.where(F.col("cluster_id").isNotNull()).select("sample_id", "cluster_id", "score") \
-        .join(clean, "sample_id")
+def kept_scores(spark: SparkSession, table: str) -> DataFrame:
+    """(sample_id, label, cluster_id, score, n_values) of all samples so far that have no conflicting codes."""
+    rows = partials.read(spark, table, SCORES_SCHEMA, lambda scored: scored)
+    conflicts = materialize(rows.groupBy("sample_id").agg(F.min("label").alias("lo"), F.max("label").alias("hi"))
+                            .where(F.col("lo") != F.col("hi")).select("sample_id"))
+    return scoring.add_up_samples(join_lookup(rows, conflicts, "sample_id", "left_anti"), ["sample_id", "label"], ["sample_id"])
 
 
 def stream_cluster_moments(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -251,9 +238,8 @@ def stream_cluster_moments(spark: SparkSession, data_dir: str, out_dir: str | No
     study = Study(spark, data_dir)
     study.labelled_check
     checkpoint, table = _locations(spark, "stream_cluster_moments", out_dir)
-    _sample_cluster_table(study, table, checkpoint, folder, pattern)
-    state = partials.read(spark, table, SCORES_SCHEMA, merge_scores)
-    return stats.cohort_cluster_stats(scores_from_table(state))
+    _keep_row_scores(study, table, checkpoint, folder, pattern)
+    return stats.cohort_cluster_stats(kept_scores(spark, table))
 
 
 def stream_rank_clusters(spark: SparkSession, data_dir: str, k: int = 20, out_dir: str | None = None,
@@ -264,12 +250,9 @@ def stream_rank_clusters(spark: SparkSession, data_dir: str, k: int = 20, out_di
     base = out_dir or work_dir(spark, "stream_rank_clusters")
     checkpoint, table = f"{base}/checkpoint", f"{base}/table"
 
-    def rewrite_ranking(batch_id: int) -> None:
-        state = partials.read(spark, table, SCORES_SCHEMA, merge_scores)
-        ranking = stats.top_k_clusters(stats.cluster_t_scores(scores_from_table(state)), k)
-        ranking.write.mode("overwrite").parquet(f"{base}/ranking")
-
-    _sample_cluster_table(study, table, checkpoint, folder, pattern, rewrite_ranking)
-    state = partials.read(spark, table, SCORES_SCHEMA, merge_scores)
-    return stats.top_k_clusters(stats.cluster_t_scores(scores_from_table(state)), k)
+    def ranking() -> DataFrame:
+        return stats.top_k_clusters(stats.cluster_t_scores(kept_scores(spark, table)), k)
 
+    _keep_row_scores(study, table, checkpoint, folder, pattern,
+                     lambda batch_id: ranking().write.mode("overwrite").parquet(f"{base}/ranking"))
+    return ranking()

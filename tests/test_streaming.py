@@ -166,3 +166,10 @@ def test_a_batch_that_runs_again_doubles_nothing(spark, scratch):
     for batch in [*range(11), 10, 4]:
         partials.write(spark.createDataFrame([(batch % 3, 1)], "k int, n bigint"), f"{scratch}/t", batch, total)
     assert read() == {0: 4, 1: 4, 2: 3}
+
+
+def test_a_row_is_stored_once_with_all_its_scores(spark, data_root, scratch):
+    source = os.path.join(data_root, "sf0.001")
+    assert jobs.stream_cluster_moments(spark, source, out_dir=scratch).count()
+    arrived = spark.read.parquet(os.path.join(source, "expr_labelled.parquet")).where("diagnosis IN ('1', '4', '5')")
+    assert spark.read.parquet(f"{scratch}/table").count() == arrived.where("sample_id != 'PATIENT_ID'").count()
