@@ -27,6 +27,8 @@ from ..sources import matrix
 from . import expiry, partials
 
 SCORES_SCHEMA = f"sample_id string, label int, scores {scoring.SCORES}"
+MOMENTS_SCHEMA = ("cluster_id bigint, n_case bigint, n_control bigint, case_mean double, control_mean double, "
+                  "case_var double, control_var double, times int")
 
 
 def read_stream(spark: SparkSession, folder: str, pattern: str, schema, files_per_trigger: int = 16) -> DataFrame:
@@ -226,12 +228,40 @@ def _keep_row_scores(study: Study, table: str, checkpoint: str, folder: str | No
 
 def kept_scores(spark: SparkSession, table: str) -> DataFrame:
     """(sample_id, label, cluster_id, score, n_values) of all samples so far that have no conflicting codes."""
-    rows = partials.read(spark, table, SCORES_SCHEMA, lambda scored: scored)
+    return _sample_scores(partials.read(spark, table, SCORES_SCHEMA, lambda scored: scored))
+
+
+def _sample_scores(rows: DataFrame) -> DataFrame:
     conflicts = materialize(rows.groupBy("sample_id").agg(F.min("label").alias("lo"), F.max("label").alias("hi"))
                             .where(F.col("lo") != F.col("hi")).select("sample_id"))
     return scoring.add_up_samples(join_lookup(rows, conflicts, "sample_id", "left_anti"), ["sample_id", "label"], ["sample_id"])
 
 
+def _count_batch(spark: SparkSession, table: str, moments: str, batch_id: int) -> None:
+    """Keep the cluster moments that the newest rows of ``table`` add to ``moments``.
+
+    A sample that was sent before is taken out as it counted then and counted
+    anew with all its rows, so other samples' scores are not read again.
+    """
+    rows = partials.read(spark, table, f"{SCORES_SCHEMA}, batch bigint", lambda scored: scored)
+    counted = [row["batch"] for row in partials.read(spark, moments, f"{MOMENTS_SCHEMA}, batch bigint", lambda parts: parts)
+               .where(F.col("batch") != batch_id).select("batch").distinct().collect()]
+    old = F.col("batch").isin(counted)
+    new, earlier = rows.where(~old), rows.where(old)
+    # Ids are read of all earlier batches, scores only of those that hold a sample sent again.
+    again = materialize(join_lookup(earlier.select("sample_id", "batch"), new.select("sample_id").distinct(),
+                                    "sample_id", "left_semi").distinct())
+    batches = [row["batch"] for row in again.select("batch").distinct().collect()]
+    if not batches:
+        found = stats.cluster_moments(_sample_scores(new)).withColumn("times", F.lit(1))
+    else:
+        before = materialize(join_lookup(earlier.where(F.col("batch").isin(batches)), again.select("sample_id").distinct(),
+                                         "sample_id", "left_semi").select(rows.columns))
+        found = (stats.cluster_moments(_sample_scores(before)).withColumn("times", F.lit(-1))
+                 .unionByName(stats.cluster_moments(_sample_scores(new.unionByName(before))).withColumn("times", F.lit(1))))
+    partials.write(found, moments, batch_id, lambda parts: parts)
+
+
 def stream_cluster_moments(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            folder: str | None = None, pattern: str | None = None) -> DataFrame:
     """Per-cluster, per-cohort score moments kept current as labelled rows arrive."""
@@ -244,15 +274,25 @@ def stream_cluster_moments(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def stream_rank_clusters(spark: SparkSession, data_dir: str, k: int = 20, out_dir: str | None = None,
                          folder: str | None = None, pattern: str | None = None) -> DataFrame:
-    """Top-k cluster ranking kept current as labelled rows arrive; rewritten after each batch."""
+    """Top-k cluster ranking kept current as labelled rows arrive; rewritten after each batch.
+
+    A batch adds its samples to the moments of each cluster; scores of earlier
+    batches are only read for samples that are sent again.
+    """
     study = Study(spark, data_dir)
     study.labelled_check
     base = out_dir or work_dir(spark, "stream_rank_clusters")
-    checkpoint, table = f"{base}/checkpoint", f"{base}/table"
+    checkpoint, table, moments = f"{base}/checkpoint", f"{base}/table", f"{base}/moments"
 
     def ranking() -> DataFrame:
-        return stats.top_k_clusters(stats.cluster_t_scores(kept_scores(spark, table)), k)
+        merged = materialize(stats.merge_moments(partials.read(spark, moments, MOMENTS_SCHEMA, lambda parts: parts)))
+        if merged.where("unsure").limit(1).count():
+            return stats.top_k_clusters(stats.cluster_t_scores(kept_scores(spark, table)), k)
+        return stats.top_k_clusters(stats.t_scores(merged), k)
+
+    def after_batch(batch_id: int) -> None:
+        _count_batch(spark, table, moments, batch_id)
+        ranking().write.mode("overwrite").parquet(f"{base}/ranking")
 
-    _keep_row_scores(study, table, checkpoint, folder, pattern,
-                     lambda batch_id: ranking().write.mode("overwrite").parquet(f"{base}/ranking"))
+    _keep_row_scores(study, table, checkpoint, folder, pattern, after_batch)
     return ranking()

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 import tempfile
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.operators import stats
 from cohortlens.plans import predictions, ranking
 from cohortlens.streaming import jobs, partials
+from fixture import LABELLED_ROWS, write_study
 
 
 def _split(spark, src: str, folder: str, n: int, order: str) -> list[str]:
@@ -173,3 +177,38 @@ def test_a_row_is_stored_once_with_all_its_scores(spark, data_root, scratch):
     assert jobs.stream_cluster_moments(spark, source, out_dir=scratch).count()
     arrived = spark.read.parquet(os.path.join(source, "expr_labelled.parquet")).where("diagnosis IN ('1', '4', '5')")
     assert spark.read.parquet(f"{scratch}/table").count() == arrived.where("sample_id != 'PATIENT_ID'").count()
+
+
+def test_ranking_reads_scores_again_only_of_samples_sent_again(spark, scratch, monkeypatch):
+    # Made-up rows: p2 is sent again with other values, p5 with a conflicting code, p9 is new.
+    later = [("p2", "4", ["1", "2", "3", "7", "9"]), ("p5", "4", ["3", "1", "", "7", "9"]), ("p9", "1", ["8", "1", "2", "7", "9"])]
+    batches = [LABELLED_ROWS[:4], LABELLED_ROWS[4:], later]
+    whole = write_study(spark, f"{scratch}/study", [row for rows in batches for row in rows])
+    os.makedirs(f"{scratch}/landing")
+    summed, scores = [], jobs._sample_scores
+    monkeypatch.setattr(jobs, "_sample_scores", lambda rows: summed.append(
+        sorted({row.sample_id for row in rows.select("sample_id").collect()})) or scores(rows))
+    for number, rows in enumerate(batches):
+        arrived = spark.read.parquet(f"{write_study(spark, f'{scratch}/study-{number}', rows)}/expr_labelled.parquet")
+        arrived.coalesce(1).write.parquet(f"{scratch}/batch-{number}")
+        _land(f"{scratch}/batch-{number}", f"{scratch}/landing", number)
+        got = jobs.stream_rank_clusters(spark, whole, out_dir=f"{scratch}/job", folder=f"{scratch}/landing").collect()
+    assert summed == [["p1", "p2", "p3", "p4"], ["p5", "p6"], ["p2", "p5"], ["p2", "p5", "p9"]]
+    expected = ranking.rank_clusters(spark, whole).collect()
+    written = spark.read.parquet(f"{scratch}/job/ranking").orderBy("rank").collect()
+    assert expected and len(got) == len(written) == len(expected)
+    for a, b, c in zip(sorted(got, key=lambda r: r.rank), written, expected):
+        assert list(a) == pytest.approx(list(c)) and list(b) == pytest.approx(list(c))
+
+
+def test_spread_that_is_taken_out_again_is_not_trusted(spark):
+    scores = lambda values: stats.cluster_moments(spark.createDataFrame(
+        [(1, label, float(x)) for x in values for label in (0, 1)], "cluster_id bigint, label int, score double"))
+    part = lambda values, times: scores(values).withColumn("times", F.lit(times))
+    merged = lambda *parts: stats.merge_moments(reduce(DataFrame.unionByName, parts)).first()
+    kept = merged(part([0.1, 0.7, 5.3], 1), part([2.2, 0.4], 1), part([5.3], -1))
+    expected = scores([0.1, 0.7, 2.2, 0.4]).first()
+    assert not kept.unsure and list(kept)[:-1] == pytest.approx(list(expected))
+    assert merged(part([0.1, 0.1, 5.3], 1), part([0.1], 1), part([5.3], -1)).unsure
+    equal = merged(part([0.1] * 3, 1), part([0.1] * 7, 1), part([0.1], -1))
+    assert (equal.unsure, equal.case_var, equal.control_var) == (False, 0.0, 0.0)
