@@ -98,3 +98,17 @@ def test_k_sweep_matches_single_runs(spark, sf001):
     honest = models.in_fold_selection_cv(spark, sf001).first()
     assert (row.k, row.n, row.accuracy) == (20, honest.n, pytest.approx(honest.accuracy))
     assert row.bias == pytest.approx(row.sweep_accuracy - row.accuracy)
+
+
+def test_rankings_without_a_fold_count_each_score_once(spark, sf001, scored, monkeypatch):
+    scores, _, _ = scored
+    moments, made = models.stats.cluster_moments, []
+    monkeypatch.setattr(models.stats, "cluster_moments", lambda *args: made.append(moments(*args)) or made[-1])
+    study = models.Study(spark, sf001)
+    sweep = models.Sweep(study, 20, 3, [models.NO_FOLD, 0, 1, 2])
+    assert sum(r.n_case + r.n_control for r in made[0].collect()) == sum(map(len, scores.values()))
+    monkeypatch.undo()
+    keyed = study.labelled_dictionary.join(models.folds_of(study, 3), "sample_id").drop("sample_id")
+    others = ranking.labelled_keyed_scores(study).join(keyed, models.scoring.SAMPLE_KEY).where("fold != 1")
+    expected = models.stats.top_k_clusters(models.stats.cluster_t_scores(others), 20).orderBy("rank").collect()
+    assert sweep.ranked[1] == [r.cluster_id for r in expected]
